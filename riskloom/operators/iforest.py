@@ -17,14 +17,20 @@ Pool rows are ordered by id before sampling, so the model does not depend on par
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The fitting and scoring functions run on executors. Shipping this module by value means
+# executors need numpy and pandas only, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EULER_GAMMA = 0.5772156649
 
 # Most distinct feature vectors scored once and joined back by broadcast.
