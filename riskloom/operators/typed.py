@@ -60,6 +60,11 @@ def typed_transactions(account_txns: DataFrame, countries: CountryLookup) -> Dat
         "ingested_at",
     ]
     current = latest_versions(account_txns, "transaction_id", ["ingested_at", "status"], raw_cols)
+    return type_transactions(current, countries)
+
+
+def type_transactions(current: DataFrame, countries: CountryLookup) -> DataFrame:
+    """Type rows that are already one current version per transaction (no shuffle)."""
     typed = current.select(
         "transaction_id",
         "client_id",
