@@ -16,6 +16,23 @@ def round2(c: Column | str) -> Column:
     return F.rint(x * F.lit(100.0)) / F.lit(100.0)
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double column computed exactly in ``DECIMAL(38,10)``, returned as a double.
+
+    A double sum depends on the order in which partitions combine; the decimal sum does not,
+    so totals are the same on any cluster layout. Amounts parsed from text convert to the
+    decimal exactly (the cast goes through the shortest text of the double).
+    """
+    x = F.col(c) if isinstance(c, str) else c
+    return F.sum(x.cast("decimal(38,10)")).cast("double")
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Mean of a double column from the exact decimal sum (order independent), as a double."""
+    x = F.col(c) if isinstance(c, str) else c
+    return F.avg(x.cast("decimal(38,10)")).cast("double")
+
+
 def flag(pred: Column) -> Column:
     """1 when a predicate is true, 0 when it is false or null."""
     return F.when(pred, F.lit(1)).otherwise(F.lit(0))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom import settings
 from riskloom.functions.dates import days_until
 from riskloom.functions.joins import split_left_join
-from riskloom.functions.numeric import round2
+from riskloom.functions.numeric import exact_avg, exact_sum, round2
 from riskloom.operators.dims import CountryLookup
 
 ENRICHED_TRANSACTION_COLUMNS = [
@@ -121,8 +121,8 @@ def client_activity(facts: DataFrame) -> DataFrame:
         .groupBy("client_id")
         .agg(
             F.count(F.lit(1)).alias("total_transactions"),
-            round2(F.coalesce(F.sum(amt), F.lit(0.0))).alias("total_amount"),
-            round2(F.avg(amt)).alias("avg_amount"),
+            round2(F.coalesce(exact_sum(amt), F.lit(0.0))).alias("total_amount"),
+            round2(exact_avg(amt)).alias("avg_amount"),
             round2(F.max(amt)).alias("max_amount"),
             round2(F.min(amt)).alias("min_amount"),
             round2(F.stddev_samp(amt)).alias("amount_std"),
