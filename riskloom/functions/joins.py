@@ -32,26 +32,28 @@ def heavy_keys(counts: DataFrame, key: str, count_col: str, share: float = 0.01)
     return [r[0] for r in rows]
 
 
-def split_left_join(fact: DataFrame, dim: DataFrame, key: str, hot: list) -> DataFrame:
+def salted_left_join(
+    fact: DataFrame, dim: DataFrame, key: str, hot: list, salt_by: list[str], buckets: int | None = None
+) -> DataFrame:
     """Left join of a large fact table to a table with one row per ``key``, safe under key skew.
 
-    Three disjoint parts are unioned, each planned on its own:
-
-    * fact rows with a null key match nothing; they skip the join and get null dimension
-      columns (a shuffle would otherwise send them all to one task);
-    * rows of the ``hot`` keys (a short, bounded list) join a broadcast of just those
-      dimension rows, so no reducer receives a hot key's millions of rows;
-    * all other rows take the ordinary shuffle join, which adaptive execution may still
-      re-plan.
+    Fact rows of the ``hot`` keys, and rows with a null key, get a salt in ``[0, buckets)``
+    from a hash of ``salt_by`` (deterministic, so task retries reproduce it); the dimension
+    rows of the hot keys are repeated once per salt. The join on ``(key, salt)`` is one shuffle
+    over one scan of the fact table, and a key holding a third of all rows is spread over
+    ``buckets`` reducers instead of one. Other keys keep salt 0 and join as usual. The
+    replicated side is at most ``len(hot) * buckets`` extra rows.
     """
-    dim_cols = [f for f in dim.schema.fields if f.name != key]
-    nulls = fact.filter(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim_cols]
+    spark = fact.sparkSession
+    n = buckets or min(4096, max(8, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    k = F.col(key)
+    spread = (k.isNull() | k.isin(hot)) if hot else k.isNull()
+    salt = F.when(spread, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(n))).otherwise(F.lit(0))
+    f = fact.withColumn("__salt", salt.cast("int"))
+    copies = (
+        F.when(k.isin(hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+        if hot
+        else F.array(F.lit(0))
     )
-    keyed = fact.filter(F.col(key).isNotNull())
-    if not hot:
-        return keyed.join(dim, key, "left").unionByName(nulls)
-    is_hot = F.col(key).isin(hot)
-    hot_part = keyed.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, "left")
-    cold_part = keyed.filter(~is_hot).join(dim.filter(~is_hot), key, "left")
-    return cold_part.unionByName(hot_part).unionByName(nulls)
+    d = dim.withColumn("__salt", F.explode(copies))
+    return f.join(d, [key, "__salt"], "left").drop("__salt")

@@ -43,38 +43,36 @@ def format_2dp(c: Column | str) -> Column:
 
     Java's ``%.2f`` rounds the shortest decimal text half-up, so 12.625 gives 12.63 and 2.675
     (stored as 2.67499...) gives 2.68; the correct answers are 12.62 (a true tie, to even) and
-    2.67. The value ``a = |c|`` is split exactly into ``M * 2**-s`` with integer ``M``; both
-    candidate roundings are then compared against the half-way point in exact decimal
-    integer arithmetic. Stays in whole-stage code generation.
+    2.67. Here ``a = |c|`` is written exactly as ``M / 2**s`` with integer ``M`` (any ``s`` in
+    a window of ten above the binary exponent works, so a rounded ``log2`` suffices), the
+    double estimate ``r = rint(a * 100)`` is checked against the exact remainder
+    ``M * 100 - r * 2**s`` in decimal integer arithmetic, and moved by one where the estimate
+    was wrong or the value is a true tie. Stays in whole-stage code generation.
     """
     x = F.col(c) if isinstance(c, str) else c
     a = F.abs(x)
-    e0 = F.floor(F.log2(a)).cast("int")
-    e1 = F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1).otherwise(e0)
-    e = F.when(F.pow(F.lit(2.0), e1 + 1) <= a, e1 + 1).otherwise(e1)
-    s = F.lit(52) - e
+    s = F.lit(57) - F.floor(F.log2(a)).cast("int")
+    half = F.floor(s / F.lit(2)).cast("int")
     m = (a * F.pow(F.lit(2.0), s)).cast("long").cast("decimal(38,0)")
-    p = F.pow(F.lit(2.0), s).cast("long").cast("decimal(38,0)")
-    l0 = F.floor(a * F.lit(100.0)).cast("long").cast("decimal(38,0)")
-    l1 = F.when(m * F.lit(100) < l0 * p, l0 - 1).otherwise(l0)
-    low = F.when(m * F.lit(100) >= (l1 + 1) * p, l1 + 1).otherwise(l1)
-    lhs = m * F.lit(200)
-    rhs = (low * 2 + 1) * p
-    even = F.pmod(low, F.lit(2)) == F.lit(0)
-    hundredths = (
-        F.when(lhs > rhs, low + 1).when(lhs < rhs, low).when(even, low).otherwise(low + 1).cast("long")
+    p = F.pow(F.lit(2.0), half).cast("long").cast("decimal(38,0)") * F.pow(F.lit(2.0), s - half).cast("long").cast(
+        "decimal(38,0)"
     )
-    text = F.concat(
-        F.floor(hundredths / F.lit(100)).cast("string"),
-        F.lit("."),
-        F.lpad(F.pmod(hundredths, F.lit(100)).cast("string"), 2, "0"),
+    r = F.rint(a * F.lit(100.0)).cast("long")
+    twice_rem = (m * F.lit(100) - r.cast("decimal(38,0)") * p) * F.lit(2)
+    even = F.pmod(r, F.lit(2)) == F.lit(0)
+    n = (
+        F.when(twice_rem > p, r + 1)
+        .when(twice_rem < -p, r - 1)
+        .when((twice_rem == p) & ~even, r + 1)
+        .when((twice_rem == -p) & ~even, r - 1)
+        .otherwise(r)
     )
-    signed = F.when(x < F.lit(0.0), F.concat(F.lit("-"), text)).otherwise(text)
-    in_range = (s >= F.lit(0)) & (s <= F.lit(62))
+    text = F.format_string("%d.%02d", F.floor(n / F.lit(100)).cast("long"), F.pmod(n, F.lit(100)))
+    in_range = (a >= F.lit(0.004)) & (a < F.lit(2.0**50))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
-        .when(a < F.lit(0.001), F.when(x < F.lit(0.0), F.lit("-0.00")).otherwise(F.lit("0.00")))
-        .when(in_range, signed)
+        .when(a < F.lit(0.004), F.when(x < F.lit(0.0), F.lit("-0.00")).otherwise(F.lit("0.00")))
+        .when(in_range, F.when(x < F.lit(0.0), F.concat(F.lit("-"), text)).otherwise(text))
         .otherwise(F.format_string("%.2f", x))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom import settings
 from riskloom.functions.dates import days_until
-from riskloom.functions.joins import split_left_join
+from riskloom.functions.joins import salted_left_join
 from riskloom.functions.numeric import exact_avg, exact_sum, round2
 from riskloom.operators.dims import CountryLookup
 
@@ -161,9 +161,9 @@ def enriched_transactions(facts: DataFrame, profile: DataFrame, hot_clients: lis
     """Every current transaction with its client, both countries' risk and the document of record.
 
     Unknown or null clients keep their row with null client columns. Clients in
-    ``hot_clients`` take a broadcast path (see :func:`split_left_join`).
+    ``hot_clients`` are salted (see :func:`salted_left_join`).
     """
-    joined = split_left_join(facts, profile, "client_id", hot_clients)
+    joined = salted_left_join(facts, profile, "client_id", hot_clients, ["transaction_id"])
     return joined.withColumn("days_since_registration", days_until(as_of, "registration_date")).select(
         *ENRICHED_TRANSACTION_COLUMNS
     )
