@@ -142,8 +142,13 @@ def verdict_columns(votes_col: Column, as_of: dt.date) -> dict[str, Column]:
     }
 
 
-def client_verdicts(df: DataFrame, ml_score: str, rule_score: str, as_of: dt.date) -> DataFrame:
-    """One verdict per client row of ``df`` (which carries the enriched client columns)."""
+def client_verdicts(
+    df: DataFrame, ml_score: str, rule_score: str, as_of: dt.date, carry: list[str] | None = None
+) -> DataFrame:
+    """One verdict per client row of ``df`` (which carries the enriched client columns).
+
+    ``carry`` names extra columns of ``df`` to keep after the verdict columns.
+    """
     v = df.withColumn("__votes", votes(F.col(ml_score), F.col(rule_score)))
     cols = verdict_columns(F.col("__votes"), as_of)
     return v.select(
@@ -151,6 +156,7 @@ def client_verdicts(df: DataFrame, ml_score: str, rule_score: str, as_of: dt.dat
         F.col(ml_score).alias("ml_risk_score"),
         F.col(rule_score).alias("risk_score_from_business_rules"),
         *[c.alias(n) for n, c in cols.items()],
+        *(carry or []),
     )
 
 

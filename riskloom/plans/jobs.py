@@ -355,7 +355,7 @@ def client_ml_scores(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
     """Anomaly score, flag, 0-100 risk score and band of every client; saves the models."""
     run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
     out = run.client_ml_scores
-    run.save_models()
+    run.save_models(("client",))
     return out
 
 
@@ -363,7 +363,7 @@ def tx_ml_scores(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
     """Anomaly score, flag, risk score, category and reason of every transaction; saves the models."""
     run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
     out = run.tx_ml_scores
-    run.save_models()
+    run.save_models(("tx",))
     return out
 
 
@@ -380,7 +380,7 @@ def forest_model_reload_scores(spark, data_dir, as_of=AS_OF, seed=settings.FORES
     """Score clients with the fitted client model and with its saved-and-reloaded copy."""
     run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
     fitted = run.client_calibrated.select("client_id", "ml_anomaly_score", "ml_anomaly_flag")
-    run.save_models()
+    run.save_models(("client",))
     scaler = features.ScalerStats.from_frame(run.store.read("model/client/scaler"), features.CLIENT_FEATURES)
     model = iforest.ForestModel.from_frames(run.store.read("model/client/trees"), run.store.read("model/client/meta"))
     c = run.store.read("model/client/calibration").first()
@@ -521,11 +521,14 @@ def client_verdicts(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
 def verdict_summary_by_country(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
     """Final decisions by client country with the share within the country."""
     run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
-    v = run.verdicts.join(run.enriched_clients.select("client_id", "country"), "client_id")
+    v = review.client_verdicts(
+        run.review_input, "ml_risk_score", "risk_score_from_business_rules", as_of, carry=["country"]
+    )
     counts = v.groupBy("country", "final_decision").agg(F.count(F.lit(1)).alias("n_clients"))
-    per_country = counts.groupBy("country").agg(F.sum("n_clients").alias("__total"))
-    return counts.join(per_country, counts["country"].eqNullSafe(per_country["country"])).select(
-        counts["country"], "final_decision", "n_clients", (F.col("n_clients") / F.col("__total")).alias("share")
+    per_country = counts.groupBy(F.col("country").alias("__c")).agg(F.sum("n_clients").alias("__total"))
+    # Both sides hold one row per (country, decision) or per country: small grouped results.
+    return counts.join(per_country, counts["country"].eqNullSafe(per_country["__c"])).select(
+        "country", "final_decision", "n_clients", (F.col("n_clients") / F.col("__total")).alias("share")
     )
 
 

@@ -239,12 +239,13 @@ class RiskRun:
     def tx_ml_scores(self) -> DataFrame:
         return self.store.write(self.tx_calibrated.select(*TX_ML_COLUMNS), "tx_ml_scores")
 
-    def save_models(self) -> None:
-        """Write scaler statistics, trees, forest metadata and thresholds of both models."""
-        for name, scaler, model, calib in (
-            ("client", self.client_scaler, self.client_model, self.client_calibration),
-            ("tx", self.tx_scaler, self.tx_model, self.tx_calibration),
-        ):
+    def save_models(self, entities: tuple[str, ...] = ("client", "tx")) -> None:
+        """Write scaler statistics, trees, forest metadata and thresholds of the named models."""
+        for name in entities:
+            if name == "client":
+                scaler, model, calib = self.client_scaler, self.client_model, self.client_calibration
+            else:
+                scaler, model, calib = self.tx_scaler, self.tx_model, self.tx_calibration
             self.store.write(scaler.to_frame(self.spark), f"model/{name}/scaler")
             self.store.write(model.to_frame(self.spark), f"model/{name}/trees")
             self.store.write(model.meta_frame(self.spark), f"model/{name}/meta")

@@ -76,3 +76,22 @@ def test_null_format(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert df.select(format_2dp("v")).collect()[0][0] is None
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
+    from riskloom.sources.schemas import CLIENT_RULE_SUMMARY
+    from riskloom.sources.tables import read_csv, write_csv
+
+    # Made-up names with commas, quotes, a line break, padding, non-ASCII letters and an empty string.
+    rows = [
+        (1, 'Acme, "Global" Ltd', "Côte d'Ivoire", "Verified", 0.7, "None"),
+        (2, "Line\nBreak  ", None, None, 1.2999999999999998, "Unverified KYC(0.7), Many(0.85)"),
+        (3, "", "USA", "Pending", 0.0, None),
+        (4, "Ünïcødé " + "x" * 5000, " UK", "Under Review", 2.15, "A(0.6)"),
+    ]
+    df = spark.createDataFrame(rows, CLIENT_RULE_SUMMARY)
+    path = str(tmp_path / "csv")
+    write_csv(df, path)
+    write_csv(df, path)
+    back = sorted(read_csv(spark, path, CLIENT_RULE_SUMMARY).collect(), key=lambda r: r.client_id)
+    assert back == sorted(df.collect(), key=lambda r: r.client_id)
