@@ -22,7 +22,7 @@ KEYS = {
 }
 
 
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(BY_JOB))
 def test_job_matches_sql(spark, name, sf):
     folder = data_dir(sf)
