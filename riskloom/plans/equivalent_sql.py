@@ -397,3 +397,68 @@ BY_JOB = {
     "client_score_calibration": CLIENT_SCORE_CALIBRATION_SQL,
     "tx_score_calibration": TX_SCORE_CALIBRATION_SQL,
 }
+
+
+TRANSACTION_VALIDATION_REPORT_SQL = _with(
+    f""", v AS (
+          SELECT * FROM account_txns
+          QUALIFY row_number() OVER (PARTITION BY transaction_id, ingested_at ORDER BY status) = 1),
+        p AS (
+          SELECT v.transaction_id, v.ingested_at, list_filter([
+              CASE WHEN v.transaction_amount IS NULL THEN 'amount_missing' END,
+              CASE WHEN v.transaction_amount IS NOT NULL AND {_amount('v.transaction_amount')} IS NULL THEN 'amount_invalid' END,
+              CASE WHEN v.transaction_date IS NULL THEN 'date_missing' END,
+              CASE WHEN v.transaction_date IS NOT NULL AND {_date('v.transaction_date')} IS NULL THEN 'date_invalid' END,
+              CASE WHEN v.client_id IS NULL THEN 'client_missing' END,
+              CASE WHEN v.client_id IS NOT NULL AND NOT EXISTS (
+                   SELECT 1 FROM kyc_clients k WHERE k.client_id = v.client_id) THEN 'client_unknown' END,
+              CASE WHEN {_enum('v.transaction_type', ['Deposit', 'Withdrawal', 'Transfer', 'Investment'])} IS NULL THEN 'type_invalid' END,
+              CASE WHEN {_enum('v.status', ['Completed', 'Pending', 'Failed'])} IS NULL THEN 'status_invalid' END,
+              CASE WHEN NOT EXISTS (SELECT 1 FROM cr WHERE cr.k = {_key('v.origin_country')}) THEN 'origin_unknown' END,
+              CASE WHEN NOT EXISTS (SELECT 1 FROM cr WHERE cr.k = {_key('v.destination_country')}) THEN 'destination_unknown' END
+            ], lambda x: x IS NOT NULL) AS problems
+          FROM v)
+        SELECT transaction_id, ingested_at, problems FROM p WHERE len(problems) > 0"""
+)
+DUPLICATE_TRANSACTION_DELIVERIES_SQL = _with(
+    f""", agg AS (
+          SELECT transaction_id, count(*) AS n_rows, count(DISTINCT ingested_at) AS n_versions,
+                 min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+          FROM account_txns GROUP BY transaction_id HAVING count(*) > 1),
+        fv AS (
+          SELECT transaction_id, {_enum('status', ['Completed', 'Pending', 'Failed'])} AS s, {_amount('transaction_amount')} AS a
+          FROM account_txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at, status NULLS FIRST) = 1),
+        lv AS (
+          SELECT transaction_id, {_enum('status', ['Completed', 'Pending', 'Failed'])} AS s, {_amount('transaction_amount')} AS a
+          FROM account_txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC, status DESC NULLS LAST) = 1)
+        SELECT agg.transaction_id, n_rows, n_versions, first_ingested_at, last_ingested_at,
+               lv.s IS DISTINCT FROM fv.s AS status_changed, lv.a IS DISTINCT FROM fv.a AS amount_changed
+        FROM agg JOIN fv USING (transaction_id) JOIN lv USING (transaction_id)"""
+)
+UNKNOWN_COUNTRY_VALUES_SQL = _with(
+    f""", src AS (
+          SELECT 'kyc_clients.country' AS source, country AS raw, client_id AS key FROM kyc_clients
+          UNION ALL SELECT 'account_txns.origin_country', origin_country, transaction_id FROM account_txns
+          UNION ALL SELECT 'account_txns.destination_country', destination_country, transaction_id FROM account_txns)
+        SELECT source, {_trim('raw')} AS value, count(*) AS n_rows, count(DISTINCT key) AS n_keys
+        FROM src WHERE raw IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cr WHERE cr.k = {_key('raw')})
+        GROUP BY source, {_trim('raw')}"""
+)
+ARRIVAL_LAG_DISTRIBUTION_SQL = _with(
+    """, fa AS (SELECT transaction_id, min(ingested_at) AS first_at FROM account_txns GROUP BY transaction_id),
+        l AS (
+          SELECT datediff('day', t.transaction_date, CAST(fa.first_at AT TIME ZONE 'UTC' AS DATE)) AS lag_days
+          FROM typed_txns t JOIN fa USING (transaction_id) WHERE t.transaction_date IS NOT NULL)
+        SELECT CAST(lag_days AS INTEGER) AS lag_days, count(*) AS n_transactions,
+               count(*) / sum(count(*)) OVER () AS share
+        FROM l GROUP BY lag_days"""
+)
+
+BY_JOB.update(
+    {
+        "transaction_validation_report": TRANSACTION_VALIDATION_REPORT_SQL,
+        "duplicate_transaction_deliveries": DUPLICATE_TRANSACTION_DELIVERIES_SQL,
+        "unknown_country_values": UNKNOWN_COUNTRY_VALUES_SQL,
+        "arrival_lag_distribution": ARRIVAL_LAG_DISTRIBUTION_SQL,
+    }
+)

@@ -19,6 +19,9 @@ KEYS = {
     "rule_score_distribution": ["score"],
     "country_risk_exposure": ["destination_country"],
     "customer_type_amount_stats": ["customer_type"],
+    "transaction_validation_report": ["transaction_id", "ingested_at"],
+    "unknown_country_values": ["source", "value"],
+    "arrival_lag_distribution": ["lag_days"],
 }
 
 
