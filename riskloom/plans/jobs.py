@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom import settings
-from riskloom.functions.numeric import round2
+from riskloom.functions.joins import heavy_keys
 from riskloom.operators import calibrate as cal
 from riskloom.operators import features, iforest, insights, quality, review, rules
 from riskloom.operators.dims import country_risk_dim as _country_risk_dim
 from riskloom.operators.dims import validate_country_dim
-from riskloom.operators.enrich import AGGREGATE_COLUMNS
 from riskloom.operators.quantiles import approx_quantile
 from riskloom.plans.run import CLIENT_RULE_SUMMARY_COLUMNS, TX_RULE_SUMMARY_COLUMNS, RiskRun
 from riskloom.sources import schemas
@@ -78,8 +77,7 @@ def transaction_validation_report(spark, data_dir, as_of=AS_OF):
 
 
 def _raw_hot_clients(run: RiskRun) -> list:
-    from riskloom.functions.joins import heavy_keys
-
+    """Clients carrying at least 1% of all stored feed rows."""
     return heavy_keys(quality.key_counts(run.raw.account_txns, "client_id"), "client_id", "n")
 
 
@@ -559,5 +557,3 @@ def full_risk_run(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED, store
     run.suspicious_counts
     return run.client_report
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "dt", "DataFrame", "SparkSession", "Window", "F"}]

@@ -28,6 +28,10 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[name]).parquet(table_path(data_dir, name))
 
 
+# Text of a null field in CSV exports.
+NULL_MARKER = "\\N"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written with a header line and double-quote quoting."""
     return (
@@ -38,6 +42,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -46,8 +52,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a CSV folder with a header line.
 
-    Quotes are doubled inside quoted fields; a null is written as an empty unquoted field and
-    an empty string as ``""``, so both survive a round trip through :func:`read_csv`.
+    Quotes are doubled inside quoted fields; a null is written as ``\\N`` and an empty string as
+    ``""``, so both survive a round trip through :func:`read_csv` (the CSV reader cannot tell an
+    empty unquoted field from ``""``).
     """
     (
         df.write.mode("overwrite")
@@ -57,6 +64,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("quoteAll", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_MARKER)
         .option("emptyValue", '""')
         .csv(path)
     )
