@@ -29,7 +29,7 @@ def test_client_model_laws(run):
     bands = {r.ml_risk_category for r in ml.select("ml_risk_category").distinct().collect()}
     assert bands <= {"Low Risk", "Medium Risk", "High Risk"}
     # Clients with equal features score equal.
-    feats = run.client_features.join(ml, "client_id")
+    feats = run.client_features.join(ml.select("client_id", "ml_anomaly_score"), "client_id")
     per_vector = feats.groupBy(*[c for c in run.client_features.columns if c != "client_id"]).agg(
         F.countDistinct("ml_anomaly_score").alias("k")
     )
