@@ -157,15 +157,18 @@ def client_profile(typed_clients: DataFrame, doc_record: DataFrame) -> DataFrame
     )
 
 
-def enriched_transactions(facts: DataFrame, profile: DataFrame, hot_clients: list, as_of: dt.date) -> DataFrame:
+def enriched_transactions(
+    facts: DataFrame, profile: DataFrame, hot_clients: list, as_of: dt.date, keep: list[str] | None = None
+) -> DataFrame:
     """Every current transaction with its client, both countries' risk and the document of record.
 
     Unknown or null clients keep their row with null client columns. Clients in
-    ``hot_clients`` are salted (see :func:`salted_left_join`).
+    ``hot_clients`` are salted (see :func:`salted_left_join`). ``keep`` names fact columns
+    to carry after the enriched ones.
     """
     joined = salted_left_join(facts, profile, "client_id", hot_clients, ["transaction_id"])
     return joined.withColumn("days_since_registration", days_until(as_of, "registration_date")).select(
-        *ENRICHED_TRANSACTION_COLUMNS
+        *ENRICHED_TRANSACTION_COLUMNS, *(keep or [])
     )
 
 
