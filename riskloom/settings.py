@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-# Reference date that replaces the wall clock in every day-distance computation.
+# As-of date that replaces the wall clock in every day-distance computation.
 AS_OF = _dt.date(2027, 1, 1)
 
 # Seed of the isolation forests.

@@ -33,7 +33,7 @@ def test_model_independent_of_partitioning(spark, blob):
     assert a.nodes.equals(b.nodes)
 
 
-def test_tree_structure_and_reference_traversal(spark, blob):
+def test_tree_structure_and_plain_traversal(spark, blob):
     model = iforest.fit_forest(blob, "id", ["f1", "f2", "f3"], n_trees=20, max_samples=64, seed=1)
     nodes = model.nodes
     for _, tree in nodes.groupby("tree_id"):
