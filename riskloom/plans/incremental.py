@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom import settings
 from riskloom.operators import enrich
@@ -19,7 +20,7 @@ from riskloom.operators.dims import CountryLookup
 from riskloom.operators.typed import type_transactions
 from riskloom.sources.tables import TableStore, read_raw
 from riskloom.streaming import feed
-from riskloom.streaming.state import BatchDeltas, KeyedTable
+from riskloom.streaming.state import BatchDeltas, UpsertLog
 
 
 def _store(spark: SparkSession, root: str | None, label: str) -> str:
@@ -75,8 +76,9 @@ def incremental_client_aggregates(
     Per day: the day's delta is written; the clients it touches are those of its versions and
     of the stored versions they replace; their aggregates are recomputed from the current
     versions, and upserted into the stored
-    aggregate table. A day counts as done once both tables hold it, so a stop between the two
-    writes redoes the (idempotent) day on restart.
+    aggregate table, a change log ordered by day whose latest row per client is the current one.
+    Each day writes only its own versions and its touched clients. A day counts as done once
+    both tables hold it, so a stop between the two writes redoes the (idempotent) day.
     """
     raw = read_raw(spark, data_dir, "account_txns")
     countries = CountryLookup.build(read_raw(spark, data_dir, "country_risk"))
@@ -86,7 +88,8 @@ def incremental_client_aggregates(
     schema = enrich.client_aggregates(
         enrich.client_activity(enrich.transaction_facts(type_transactions(empty, countries), countries, as_of))
     ).schema
-    aggregates = KeyedTable(spark, f"{base}/aggregates", schema, ["client_id"])
+    order = T.StructField("__day", T.StringType())
+    aggregates = UpsertLog(spark, f"{base}/aggregates", T.StructType(list(schema.fields) + [order]), "client_id", "__day")
     done_versions, done_aggs = deltas.applied(), aggregates.applied()
     applied = 0
     for day in feed.arrival_days(raw):
@@ -106,6 +109,7 @@ def incremental_client_aggregates(
                 .distinct()
             )
             merged = feed.merge_versions(empty, prior.unionByName(incoming))
-            aggregates.upsert(touched_client_aggregates(merged, touched, countries, as_of), batch, deleted="__deleted")
+            fresh = touched_client_aggregates(merged, touched, countries, as_of).withColumn("__day", F.lit(batch))
+            aggregates.write(fresh, batch, deleted="__deleted")
         applied += 1
-    return aggregates.current()
+    return aggregates.current().select(*schema.fieldNames())
