@@ -78,15 +78,15 @@ ENRICHED_CLIENT_COLUMNS = [
 def transaction_facts(typed_txns: DataFrame, countries: CountryLookup, as_of: dt.date) -> DataFrame:
     """Typed transactions with both countries' risk, the day offset and the border flags.
 
-    Everything here is row-local plus two broadcast lookups into the country dimension, so
-    it runs map-side with no shuffle.
+    Everything here is row-local plus two broadcast lookups into the country dimension (none
+    when the typed rows already carry the risk columns), so it runs map-side with no shuffle.
     """
-    t = countries.attach(
-        typed_txns, "origin_country", risk_level="origin_risk_level", aml_score="origin_aml_score"
-    )
-    t = countries.attach(
-        t, "destination_country", risk_level="destination_risk_level", aml_score="destination_aml_score"
-    )
+    t = typed_txns
+    if "origin_risk_level" not in t.columns:
+        t = countries.attach(t, "origin_country", risk_level="origin_risk_level", aml_score="origin_aml_score")
+        t = countries.attach(
+            t, "destination_country", risk_level="destination_risk_level", aml_score="destination_aml_score"
+        )
     o, d = F.col("origin_country"), F.col("destination_country")
     is_cb = F.when(o.isNotNull() & d.isNotNull() & (o == d), F.lit(0)).otherwise(F.lit(1))
     return (

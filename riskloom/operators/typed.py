@@ -63,8 +63,15 @@ def typed_transactions(account_txns: DataFrame, countries: CountryLookup) -> Dat
     return type_transactions(current, countries)
 
 
-def type_transactions(current: DataFrame, countries: CountryLookup) -> DataFrame:
-    """Type rows that are already one current version per transaction (no shuffle)."""
+RISK_COLUMNS = ["origin_risk_level", "origin_aml_score", "destination_risk_level", "destination_aml_score"]
+
+
+def type_transactions(current: DataFrame, countries: CountryLookup, with_risk: bool = False) -> DataFrame:
+    """Type rows that are already one current version per transaction (no shuffle).
+
+    With ``with_risk`` the same two country lookups also return both countries' risk level and
+    AML score, which :func:`riskloom.operators.enrich.transaction_facts` then reuses.
+    """
     typed = current.select(
         "transaction_id",
         "client_id",
@@ -76,9 +83,21 @@ def type_transactions(current: DataFrame, countries: CountryLookup) -> DataFrame
         F.col("destination_country").alias("__dest_raw"),
         "ingested_at",
     )
-    typed = countries.attach(typed, "__origin_raw", standardized="origin_country")
-    typed = countries.attach(typed, "__dest_raw", standardized="destination_country")
-    return typed.select(*TYPED_TRANSACTION_COLUMNS)
+    typed = countries.attach(
+        typed,
+        "__origin_raw",
+        standardized="origin_country",
+        risk_level="origin_risk_level" if with_risk else None,
+        aml_score="origin_aml_score" if with_risk else None,
+    )
+    typed = countries.attach(
+        typed,
+        "__dest_raw",
+        standardized="destination_country",
+        risk_level="destination_risk_level" if with_risk else None,
+        aml_score="destination_aml_score" if with_risk else None,
+    )
+    return typed.select(*TYPED_TRANSACTION_COLUMNS, *(RISK_COLUMNS if with_risk else []))
 
 
 CLIENT_COLUMNS = [

@@ -59,7 +59,7 @@ def upsert_transaction_versions(
 def touched_client_aggregates(current: DataFrame, touched: DataFrame, countries: CountryLookup, as_of: dt.date) -> DataFrame:
     """Fresh aggregates of the touched clients, with a deletion flag for clients left empty."""
     rows = current.join(touched, "client_id", "left_semi")
-    facts = enrich.transaction_facts(type_transactions(rows, countries), countries, as_of)
+    facts = enrich.transaction_facts(type_transactions(rows, countries, with_risk=True), countries, as_of)
     agg = enrich.client_aggregates(enrich.client_activity(facts))
     return touched.join(agg, "client_id", "left").withColumn("__deleted", F.col("total_transactions").isNull())
 
@@ -86,7 +86,7 @@ def incremental_client_aggregates(
     deltas = BatchDeltas(spark, f"{base}/versions", feed.CURRENT_SCHEMA)
     empty = spark.createDataFrame([], feed.CURRENT_SCHEMA)
     schema = enrich.client_aggregates(
-        enrich.client_activity(enrich.transaction_facts(type_transactions(empty, countries), countries, as_of))
+        enrich.client_activity(enrich.transaction_facts(type_transactions(empty, countries, with_risk=True), countries, as_of))
     ).schema
     order = T.StructField("__day", T.StringType())
     aggregates = UpsertLog(spark, f"{base}/aggregates", T.StructType(list(schema.fields) + [order]), "client_id", "__day")
