@@ -462,3 +462,152 @@ BY_JOB.update(
         "arrival_lag_distribution": ARRIVAL_LAG_DISTRIBUTION_SQL,
     }
 )
+
+
+CLIENT_RULE_SUMMARY_DECLARED_SQL = _with(
+    """, ecw AS (
+          SELECT c.*, coalesce(a.failed_last_30, 0) AS failed_last_30, coalesce(a.cross_border_last_90, 0) AS cross_border_last_90
+          FROM enriched_clients c LEFT JOIN activity a USING (client_id)),
+        dh AS (
+          SELECT c.client_id, r.rule_id, r.display_name, r.risk_weight
+          FROM ecw c JOIN rules r ON r.scope = 'CLIENT' AND coalesce(CASE r.rule_id
+              WHEN 4 THEN c.kyc_status IS DISTINCT FROM 'Verified'
+              WHEN 5 THEN c.failed_last_30 > 3
+              WHEN 6 THEN c.large_tx_last_7_days > 5
+              WHEN 7 THEN c.doc_verification_status = 'Failed'
+              WHEN 8 THEN c.cross_border_last_90 > 5
+              WHEN 9 THEN c.cross_border_last_90 > 5 END, false)),
+        agg AS (
+          SELECT client_id, sum(risk_weight) AS score,
+                 string_agg(display_name || '(' || CAST(risk_weight AS VARCHAR) || ')', ', ' ORDER BY rule_id) AS labels
+          FROM dh GROUP BY client_id)
+        SELECT c.client_id, c.name, c.country, c.kyc_status, coalesce(a.score, 0.0) AS total_risk_score,
+               coalesce(a.labels, 'None') AS triggered_rules
+        FROM enriched_clients c LEFT JOIN agg a USING (client_id)"""
+)
+TX_RULE_SUMMARY_DECLARED_SQL = _with(
+    """, dh AS (
+          SELECT t.transaction_id, r.rule_id, r.display_name, r.risk_weight
+          FROM enriched_txns t JOIN rules r ON r.scope = 'TRANSACTION' AND coalesce(CASE r.rule_id
+              WHEN 1 THEN t.transaction_amount > 10000
+              WHEN 2 THEN t.origin_country IN ('Nigeria', 'Russia')
+              WHEN 3 THEN t.destination_country IN ('Nigeria', 'Russia')
+              WHEN 10 THEN t.cross_border_to_high_risk = 1
+              WHEN 11 THEN t.transaction_amount > 10000 AND t.transaction_type = 'Withdrawal' END, false)),
+        agg AS (
+          SELECT transaction_id, sum(risk_weight) AS score,
+                 string_agg(display_name || '(' || CAST(risk_weight AS VARCHAR) || ')', ', ' ORDER BY rule_id) AS labels
+          FROM dh GROUP BY transaction_id)
+        SELECT t.transaction_id, t.client_id, t.transaction_amount, t.origin_country, t.destination_country, t.transaction_date,
+               coalesce(a.score, 0.0) AS transaction_risk_score, coalesce(a.labels, 'None') AS triggered_rules
+        FROM enriched_txns t LEFT JOIN agg a USING (transaction_id)"""
+)
+RULES_BY_SCOPE_SQL = """
+SELECT rule_id, scope, display_name, rule_condition, risk_weight, active FROM (
+  SELECT rule_id, rule_condition, risk_weight, active,
+         CASE WHEN starts_with(rule_name, 'CLIENT RULE - ') THEN 'CLIENT'
+              WHEN starts_with(rule_name, 'TRANSACTION RULE - ') THEN 'TRANSACTION' END AS scope,
+         CASE WHEN starts_with(rule_name, 'CLIENT RULE - ') THEN substr(rule_name, 15)
+              ELSE substr(rule_name, 20) END AS display_name
+  FROM compliance_rules)
+WHERE scope IS NOT NULL
+"""
+COUNTRY_RISK_DIM_SQL = f"""
+SELECT country, risk_level, aml_compliance_score, {_key('country')} AS lookup_key, risk_level = 'High' AS is_high
+FROM country_risk
+"""
+RULE_HIT_COUNTS_SQL = _with(
+    """, hits AS (
+          SELECT rule_id, count(*) AS hits FROM client_hits GROUP BY rule_id
+          UNION ALL SELECT rule_id, count(*) FROM tx_hits GROUP BY rule_id),
+        pop AS (
+          SELECT 'CLIENT' AS scope, count(*) AS population FROM enriched_clients
+          UNION ALL SELECT 'TRANSACTION', count(*) FROM enriched_txns)
+        SELECT r.rule_id, r.scope, r.display_name, r.risk_weight, coalesce(h.hits, 0) AS hits, p.population,
+               coalesce(h.hits, 0) * r.risk_weight AS weighted_total
+        FROM rules r LEFT JOIN hits h USING (rule_id) JOIN pop p USING (scope)
+        WHERE r.active"""
+)
+
+# Client votes with the stand-in model score: the calibration of CLIENT_SCORE_CALIBRATION_SQL,
+# then one row per counted vote.
+_VOTE_CTES = f""", s AS (
+          SELECT client_id, -(10 * CASE kyc_status WHEN 'Verified' THEN 0 WHEN 'Under Review' THEN 2 ELSE 1 END
+                 + cross_border_count + 5 * high_risk_cross_border_count + 3 * failed_transaction_count + 100
+                 - coalesce(client_country_aml_score, 0)) / 256.0 AS s
+          FROM enriched_clients),
+        q AS (SELECT quantile_cont(s, 0.2) AS q FROM s),
+        sc AS (SELECT client_id, s - q AS score FROM s, q),
+        mm AS (SELECT min(score) AS lo, max(score) AS hi FROM sc),
+        calres AS (
+          SELECT client_id, CASE WHEN hi > lo THEN {_round2('(1 - (score - lo) / (hi - lo)) * 100')} END AS risk FROM sc, mm),
+        base AS (
+          SELECT c.*, coalesce(k.risk, 0) AS m, coalesce(u.total_risk_score, 0) AS r, (coalesce(k.risk, 0) + coalesce(u.total_risk_score, 0)) / 2 AS comb
+          FROM enriched_clients c JOIN calres k USING (client_id) JOIN client_summary u USING (client_id)),
+        v0 AS (
+          SELECT client_id, 0 AS vote_order, 'validator_1' AS agent_id,
+                 CASE WHEN k > 0 THEN 'REVIEW' ELSE 'APPROVE' END AS decision,
+                 greatest(0.0, 1.0 - 0.2 * k) AS confidence,
+                 CASE WHEN k > 0 THEN msgs ELSE 'All required fields present' END AS reasoning
+          FROM (SELECT client_id,
+                       CAST(client_id IS NULL AS INTEGER) + CAST(name IS NULL AS INTEGER) + CAST(country IS NULL AS INTEGER)
+                       + CAST(kyc_status IS NULL AS INTEGER) + CAST(email IS NULL AS INTEGER) AS k,
+                       concat_ws('; ', CASE WHEN client_id IS NULL THEN 'Missing or null: client_id' END,
+                                 CASE WHEN name IS NULL THEN 'Missing or null: name' END,
+                                 CASE WHEN country IS NULL THEN 'Missing or null: country' END,
+                                 CASE WHEN kyc_status IS NULL THEN 'Missing or null: kyc_status' END,
+                                 CASE WHEN email IS NULL THEN 'Missing or null: email' END) AS msgs
+                FROM base)),
+        v1 AS (
+          SELECT client_id, 1 AS vote_order, 'analyzer_1' AS agent_id,
+                 CASE WHEN comb > 70 THEN 'ESCALATE' WHEN comb > 50 THEN 'REVIEW' ELSE 'APPROVE' END AS decision,
+                 CASE WHEN comb > 70 THEN 0.95 WHEN comb > 50 THEN 0.8 ELSE 0.85 END AS confidence,
+                 'Combined risk score: ' || printf('%.2f', comb) AS reasoning
+          FROM base),
+        v2 AS (
+          SELECT client_id, 2 AS vote_order, 'compliance_1' AS agent_id,
+                 CASE WHEN issues <> '' THEN 'REJECT' ELSE 'APPROVE' END AS decision, 0.9 AS confidence,
+                 CASE WHEN issues <> '' THEN issues ELSE 'Compliant' END AS reasoning
+          FROM (SELECT client_id, concat_ws('; ',
+                  CASE WHEN country IN ('Nigeria', 'Russia') THEN 'Client from restricted country: ' || country END,
+                  CASE WHEN kyc_status IS DISTINCT FROM 'Verified' THEN 'KYC status not verified: ' || coalesce(kyc_status, 'None') END) AS issues
+                FROM base)),
+        v3 AS (
+          SELECT b.client_id, 3 AS vote_order, 'investigator_1' AS agent_id,
+                 CASE WHEN n >= 2 THEN 'ESCALATE' WHEN n = 1 THEN 'REVIEW' ELSE 'APPROVE' END AS decision, 0.75 AS confidence,
+                 CASE WHEN n > 0 THEN findings ELSE 'No suspicious patterns' END AS reasoning
+          FROM (SELECT client_id,
+                       CAST(high_risk_cross_border_count > 0 AS INTEGER) + CAST(failed_transaction_count > 3 AS INTEGER)
+                       + CAST(large_tx_last_7_days > 5 AS INTEGER) AS n,
+                       concat_ws('; ',
+                         CASE WHEN high_risk_cross_border_count > 0 THEN 'Cross-border transactions to high-risk countries detected' END,
+                         CASE WHEN failed_transaction_count > 3 THEN 'Multiple failed transactions: ' || failed_transaction_count END,
+                         CASE WHEN large_tx_last_7_days > 5 THEN 'Unusual pattern: ' || large_tx_last_7_days || ' large transactions in 7 days' END) AS findings
+                FROM base) b
+          JOIN v1 USING (client_id) JOIN v2 USING (client_id)
+          WHERE v1.decision IN ('REVIEW', 'ESCALATE') OR v2.decision = 'REJECT'),
+        votes AS (
+          SELECT * FROM v0 UNION ALL SELECT * FROM v1 UNION ALL SELECT * FROM v2 UNION ALL SELECT * FROM v3)
+"""
+REVIEW_VOTES_SQL = _with(
+    _VOTE_CTES
+    + """SELECT client_id, CAST(vote_order AS INTEGER) AS vote_order, agent_id, decision,
+               CAST(confidence AS DOUBLE) AS confidence, reasoning FROM votes"""
+)
+INVESTIGATOR_VOTE_SQL = _with(
+    _VOTE_CTES
+    + """SELECT client_id, CAST(vote_order AS INTEGER) AS vote_order, agent_id, decision,
+               CAST(confidence AS DOUBLE) AS confidence, reasoning FROM votes WHERE agent_id = 'investigator_1'"""
+)
+
+BY_JOB.update(
+    {
+        "client_rule_summary_declared": CLIENT_RULE_SUMMARY_DECLARED_SQL,
+        "tx_rule_summary_declared": TX_RULE_SUMMARY_DECLARED_SQL,
+        "rules_by_scope": RULES_BY_SCOPE_SQL,
+        "country_risk_dim": COUNTRY_RISK_DIM_SQL,
+        "rule_hit_counts": RULE_HIT_COUNTS_SQL,
+        "review_votes": REVIEW_VOTES_SQL,
+        "investigator_vote": INVESTIGATOR_VOTE_SQL,
+    }
+)

@@ -22,6 +22,7 @@ KEYS = {
     "transaction_validation_report": ["transaction_id", "ingested_at"],
     "unknown_country_values": ["source", "value"],
     "arrival_lag_distribution": ["lag_days"],
+    "review_votes": ["client_id", "vote_order"],
 }
 
 
