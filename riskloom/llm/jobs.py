@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, line_dedup, mixing, ngram_join, quality_classifier
+from riskloom.llm import bpe, license_scan, line_dedup, mixing, nearest, ngram_join, ppm, quality_classifier, quality_rules
 from riskloom.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -63,3 +63,23 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and group of similar documents of each document."""
     similar = ngram_join.similar_documents(read(spark, data_dir, "documents"))
     return similar.select("doc_id", "n_shingles", "component_id")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and notices in each document."""
+    return license_scan.scanned(read(spark, data_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts, compression ratios and verdict of each document."""
+    return quality_rules.judged(read(spark, data_dir, "documents"))
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is, after training on six sevenths of them."""
+    return ppm.scored(read(spark, data_dir, "documents"), quality_classifier.is_held_out(7, 2))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return nearest.nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -124,6 +124,42 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.append(first, len(values)))
 
 
+class Tally:
+    """Counts of 64-bit keys over many arrays, in memory that follows the distinct keys."""
+
+    def __init__(self, limit: int = 2_000_000):
+        self.limit, self._keys, self._counts, self._held = limit, [], [], 0
+
+    def add(self, keys: np.ndarray) -> None:
+        keys, counts = distinct(keys)
+        self._keys.append(keys)
+        self._counts.append(counts)
+        self._held += len(keys)
+        if self._held > self.limit:
+            self._merge()
+
+    def _merge(self) -> None:
+        keys, counts = np.concatenate(self._keys), np.concatenate(self._counts)
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        self._keys, self._counts, self._held = [keys[first]], [np.add.reduceat(counts, first)], len(first)
+
+    @property
+    def full(self) -> bool:
+        """Whether the distinct keys alone take up half of the limit, so they had better be taken out."""
+        return len(self._keys) == 1 and self._held > self.limit // 2
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and counts so far; the tally is empty afterwards."""
+        if not self._held:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._merge()
+        result = self._keys[0], self._counts[0]
+        self._keys, self._counts, self._held = [], [], 0
+        return result
+
+
 def ngrams(hashes: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of runs of ``n`` neighbours within one text, and the index of each run's first element."""
     if len(hashes) < n:
