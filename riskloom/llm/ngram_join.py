@@ -213,9 +213,10 @@ def _linked(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``group_key`` and ``component_id`` of every row of ``documents``.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own included.
+    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own included. ``group_key`` also
+    tells groups apart that share this id because the table does; it is null for texts without words.
     """
     spark = documents.sparkSession
     store = TableStore.fresh(spark, "ngram-join")
@@ -278,11 +279,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
     members = groups.withColumnRenamed("node", "set_key").join(sets.select("set_key", "first_id"), "set_key")
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_set = members.join(smallest, "root").select("set_key", "component_id")
+    of_set = members.join(smallest, "root").select("set_key", "root", "component_id")
     of_set = sets.select("set_key", "first_id").join(of_set, "set_key", "left")
-    of_set = of_set.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"))
+    of_set = of_set.select(
+        "set_key", F.coalesce("root", "set_key").alias("group_key"), F.coalesce("component_id", "first_id").alias("component_id")
+    )
     return profiles.join(of_set, "set_key", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_hash", "n_shingles", "group_key", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
@@ -293,8 +296,8 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     """
     similar = similar_documents(documents)
     # Null ids sort last; a row without words stands for itself.
-    own = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_hash"))
-    kept = similar.groupBy("component_id", own.alias("own")).agg(
+    own = F.when(F.col("group_key").isNull(), F.struct("doc_id", "text_hash"))
+    kept = similar.groupBy("group_key", own.alias("own")).agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("kept")
     )
     kept = kept.select(F.col("kept.doc_id").alias("_doc_id"), F.col("kept.text_hash").alias("_text_hash"))
