@@ -28,10 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.llm.textarrays import slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
+PART_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=2)
@@ -101,9 +104,11 @@ def with_ids(
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(shared.value, pattern)
         for batch in batches:
-            rows = [summary(encoder, np.array(encoder.encode_ordinary(t.as_py()), np.int32)) for t in batch.column("text")]
-            if rows:
-                yield table(batch.column("doc_id"), rows, kinds)
+            # Ids leave in small batches, for they take more memory than their texts.
+            for first, end, _ in slices(batch.column("text"), PART_BYTES):
+                part = batch.slice(first, end - first)
+                ids = (np.array(encoder.encode_ordinary(t.as_py()), np.int32) for t in part.column("text"))
+                yield table(part.column("doc_id"), [summary(encoder, i) for i in ids], kinds)
 
     short = texts.filter(F.length("text") <= size).mapInArrow(encode_rows, schema)
 
