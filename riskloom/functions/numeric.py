@@ -16,21 +16,35 @@ def round2(c: Column | str) -> Column:
     return F.rint(x * F.lit(100.0)) / F.lit(100.0)
 
 
+# Amounts below this size are summed as decimals; 10^13 of them fit the type.
+EXACT_LIMIT = 1e15
+
+
+def exact_part(x: Column) -> Column:
+    """An ordinary amount as ``DECIMAL(38,10)``, 0 for one too large for exact sums; null stays null."""
+    return F.when(F.abs(x) < EXACT_LIMIT, x).when(x.isNotNull(), 0.0).cast("decimal(38,10)")
+
+
+def large_part(x: Column) -> Column:
+    """An amount too large for exact sums, else 0."""
+    return F.when(F.abs(x) >= EXACT_LIMIT, x).otherwise(0.0)
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Sum of a double column computed exactly in ``DECIMAL(38,10)``, returned as a double.
+    """Sum of a double column, exact for all amounts below ``EXACT_LIMIT``, returned as a double.
 
     A double sum depends on the order in which partitions combine; the decimal sum does not,
     so totals are the same on any cluster layout. Amounts parsed from text convert to the
-    decimal exactly (the cast goes through the shortest text of the double).
+    decimal exactly (the cast goes through the shortest text of the double). Larger amounts are
+    added as doubles, so that none can overflow the decimal type.
     """
     x = F.col(c) if isinstance(c, str) else c
-    return F.sum(x.cast("decimal(38,10)")).cast("double")
+    return F.sum(exact_part(x)).cast("double") + F.sum(large_part(x))
 
 
 def exact_avg(c: Column | str) -> Column:
-    """Mean of a double column from the exact decimal sum (order independent), as a double."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.avg(x.cast("decimal(38,10)")).cast("double")
+    """Mean of a double column from :func:`exact_sum` and the count."""
+    return exact_sum(c) / F.count(c)
 
 
 def flag(pred: Column) -> Column:

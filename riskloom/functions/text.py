@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\r\f\u000b"
 
 # A plain decimal number: optional minus, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # An ISO calendar date written exactly as yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +50,7 @@ def canonical(c: Column | str, values: Iterable[str]) -> Column:
 def plain_decimal(c: Column | str) -> Column:
     """A trimmed plain decimal number as a double, else null (``3,450``, ``N/A``, ``nan``...)."""
     t = clean(c)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.cast("double"))
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
 def iso_date(c: Column | str) -> Column:

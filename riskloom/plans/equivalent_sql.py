@@ -179,7 +179,7 @@ tx_hits AS (
 ),
 client_summary AS (
   SELECT c.client_id, c.name, c.country, c.kyc_status,
-         coalesce((SELECT sum(h.risk_weight) FROM client_hits h WHERE h.client_id = c.client_id), 0.0) AS total_risk_score,
+         coalesce((SELECT sum(h.risk_weight ORDER BY h.rule_id) FROM client_hits h WHERE h.client_id = c.client_id), 0.0) AS total_risk_score,
          coalesce((SELECT string_agg(h.display_name || '(' || CAST(h.risk_weight AS VARCHAR) || ')', ', ' ORDER BY h.rule_id)
                    FROM client_hits h WHERE h.client_id = c.client_id), 'None') AS triggered_rules
   FROM enriched_clients c
@@ -188,7 +188,7 @@ tx_summary AS (
   SELECT t.transaction_id, t.client_id, t.transaction_amount, t.origin_country, t.destination_country, t.transaction_date,
          coalesce(s.score, 0.0) AS transaction_risk_score, coalesce(s.labels, 'None') AS triggered_rules
   FROM enriched_txns t LEFT JOIN (
-    SELECT transaction_id, sum(risk_weight) AS score,
+    SELECT transaction_id, sum(risk_weight ORDER BY rule_id) AS score,
            string_agg(display_name || '(' || CAST(risk_weight AS VARCHAR) || ')', ', ' ORDER BY rule_id) AS labels
     FROM tx_hits GROUP BY transaction_id) s ON s.transaction_id = t.transaction_id
 )
@@ -220,9 +220,9 @@ CLIENT_RULE_HITS_SQL = _with("SELECT * FROM client_hits")
 TX_RULE_HITS_SQL = _with("SELECT * FROM tx_hits")
 REPORT_PREVIEW_SQL = _with("SELECT * FROM client_summary ORDER BY client_id LIMIT 10")
 TOP_RISKY_CLIENTS_SQL = _with(
-    """SELECT CAST(row_number() OVER (ORDER BY round(total_risk_score, 6) DESC, client_id) AS INTEGER) AS rank,
+    """SELECT CAST(row_number() OVER (ORDER BY round(total_risk_score, 9) DESC, client_id) AS INTEGER) AS rank,
               client_id, name, total_risk_score, triggered_rules
-       FROM client_summary ORDER BY round(total_risk_score, 6) DESC, client_id LIMIT 100"""
+       FROM client_summary ORDER BY round(total_risk_score, 9) DESC, client_id LIMIT 100"""
 )
 RULE_SCORE_DISTRIBUTION_SQL = _with(
     f"""SELECT score, n_clients, sum(n_clients) OVER (ORDER BY score) / sum(n_clients) OVER () AS cumulative_share
@@ -478,7 +478,7 @@ CLIENT_RULE_SUMMARY_DECLARED_SQL = _with(
               WHEN 8 THEN c.cross_border_last_90 > 5
               WHEN 9 THEN c.cross_border_last_90 > 5 END, false)),
         agg AS (
-          SELECT client_id, sum(risk_weight) AS score,
+          SELECT client_id, sum(risk_weight ORDER BY rule_id) AS score,
                  string_agg(display_name || '(' || CAST(risk_weight AS VARCHAR) || ')', ', ' ORDER BY rule_id) AS labels
           FROM dh GROUP BY client_id)
         SELECT c.client_id, c.name, c.country, c.kyc_status, coalesce(a.score, 0.0) AS total_risk_score,
@@ -495,7 +495,7 @@ TX_RULE_SUMMARY_DECLARED_SQL = _with(
               WHEN 10 THEN t.cross_border_to_high_risk = 1
               WHEN 11 THEN t.transaction_amount > 10000 AND t.transaction_type = 'Withdrawal' END, false)),
         agg AS (
-          SELECT transaction_id, sum(risk_weight) AS score,
+          SELECT transaction_id, sum(risk_weight ORDER BY rule_id) AS score,
                  string_agg(display_name || '(' || CAST(risk_weight AS VARCHAR) || ')', ', ' ORDER BY rule_id) AS labels
           FROM dh GROUP BY transaction_id)
         SELECT t.transaction_id, t.client_id, t.transaction_amount, t.origin_country, t.destination_country, t.transaction_date,

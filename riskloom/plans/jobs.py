@@ -283,10 +283,10 @@ def rule_hit_counts(spark, data_dir, as_of=AS_OF):
 def top_risky_clients(spark, data_dir, as_of=AS_OF):
     """The hundred clients with the highest rule score."""
     summary = _run(spark, data_dir, as_of).client_rule_summary
-    key = F.rint(F.col("total_risk_score") * F.lit(1e6))
+    key = F.rint(F.col("total_risk_score") * F.lit(1e9))
     top = summary.orderBy(key.desc(), F.col("client_id").asc()).limit(100)
     # The window spans the 100 selected rows only.
-    w = Window.orderBy(F.rint(F.col("total_risk_score") * F.lit(1e6)).desc(), F.col("client_id").asc())
+    w = Window.orderBy(F.rint(F.col("total_risk_score") * F.lit(1e9)).desc(), F.col("client_id").asc())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "client_id", "name", "total_risk_score", "triggered_rules"
     )

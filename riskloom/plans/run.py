@@ -22,6 +22,7 @@ from riskloom.functions.joins import heavy_keys
 from riskloom.operators import calibrate as cal
 from riskloom.operators import enrich, features, iforest, reports, review, rules, typed
 from riskloom.operators.dims import CountryLookup
+from riskloom.sources import schemas
 from riskloom.sources.tables import RawTables, TableStore
 
 CLIENT_RULE_SUMMARY_COLUMNS = ["client_id", "name", "country", "kyc_status", "total_risk_score", "triggered_rules"]
@@ -134,10 +135,24 @@ class RiskRun:
     @cached_property
     def rule_list(self) -> list[rules.Rule]:
         found = rules.load_rules(self.scoped_rules)
-        rules.validate_rules([r for r in found if r.scope == rules.CLIENT], self.enriched_clients)
-        rules.validate_rules([r for r in found if r.scope == rules.TRANSACTION], self.enriched_transactions)
+        clients, transactions = self._empty_enriched()
+        rules.validate_rules([r for r in found if r.scope == rules.CLIENT], clients)
+        rules.validate_rules([r for r in found if r.scope == rules.TRANSACTION], transactions)
         return found
 
+    def _empty_enriched(self) -> tuple[DataFrame, DataFrame]:
+        """The enriched client and transaction tables without rows: conditions only need the columns."""
+        raw = RawTables(**{name: self.spark.createDataFrame([], schema) for name, schema in schemas.RAW.items()})
+        countries = CountryLookup.build(raw.country_risk)
+        clients = typed.typed_clients(raw.kyc_clients, countries)
+        record = typed.document_of_record(typed.typed_documents(raw.kyc_documents))
+        facts = enrich.transaction_facts(typed.typed_transactions(raw.account_txns, countries), countries, self.as_of)
+        profile = enrich.client_profile(clients, record)
+        return (
+            enrich.enriched_clients(clients, enrich.client_activity(facts), countries, record),
+            enrich.enriched_transactions(facts, profile, [], self.as_of),
+        )
+
     @cached_property
     def client_rules(self) -> list[rules.Rule]:
         return rules.active_rules(self.rule_list, rules.CLIENT)

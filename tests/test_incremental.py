@@ -84,8 +84,10 @@ def _stream_twice(spark, feed_dir, tmp_path, job, name):
     staged.mkdir()
     for t in STATIC:
         shutil.copy(os.path.join(feed_dir, f"{t}.parquet"), staged / f"{t}.parquet")
+    # The first files are parts of a folder, the last one lies beside it.
+    (staged / "account_txns.parquet").mkdir()
     for n in (0, 1):
-        shutil.copy(os.path.join(feed_dir, f"part{n}.parquet"), staged / f"account_txns_{n}.parquet")
+        shutil.copy(os.path.join(feed_dir, f"part{n}.parquet"), staged / "account_txns.parquet" / f"part-{n}.parquet")
     root = str(tmp_path / f"{name}-state")
     job(spark, str(staged), root=root)
     shutil.copy(os.path.join(feed_dir, "part2.parquet"), staged / "account_txns_2.parquet")
