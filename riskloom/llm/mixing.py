@@ -11,8 +11,8 @@ its own. Whole passes read everything once; the last one stops at the block wher
 default the budget is the smallest for which every source is read whole at least once, so no document is
 left out.
 
-Documents are pre-aggregated by source and block. They learn their passes from one row per source, which
-Spark broadcasts while it is small; texts are then not shuffled.
+Documents are pre-aggregated by source and block. They learn their passes from a few rows per source, which
+Spark broadcasts while they are small; texts are then not shuffled.
 
 Odd input: null and empty texts have no tokens; they are read in every whole pass. A null source is a
 source of its own. Repeated rows count as often as they occur. In an empty table, or one without tokens,
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from riskloom.sources.tables import TableStore
 
 BLOCKS = 1024
+SALTS = 64
 REPETITION_LIMIT = 2.0
 SEED = 17
 
@@ -132,9 +133,11 @@ def source_passes(
         .groupBy(F.col("source").alias("_source"))
         .agg(F.max("place").alias("stop"))
     )
-    return weighted.join(stops, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+    planned = weighted.join(stops, F.col("source").eqNullSafe(F.col("_source")), "left").select(
         "source", "tokens", "weight", "passes", "whole", F.coalesce("stop", F.lit(-1.0)).alias("stop")
     )
+    # Once written, its size is known, and Spark can tell whether it is small enough to broadcast.
+    return store.write(planned, "passes")
 
 
 def mixed(documents: DataFrame, passes: DataFrame) -> DataFrame:
@@ -146,7 +149,10 @@ def mixed(documents: DataFrame, passes: DataFrame) -> DataFrame:
     plan = passes.select(F.col("source").alias("_source"), F.struct("passes", "whole", "stop").alias("_plan"))
     whole = F.col("_plan.whole")
     last = F.when(_place(whole + 1, _block()) <= F.col("_plan.stop"), 1).otherwise(0)
-    joined = documents.join(plan, documents["source"].eqNullSafe(F.col("_source"))).withColumn("_times", whole + last)
+    # If there are too many sources to broadcast, a large one is still spread over SALTS keys.
+    plan = plan.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    same = documents["source"].eqNullSafe(F.col("_source")) & (F.pmod(_block(), F.lit(SALTS)) == F.col("_salt"))
+    joined = documents.join(plan, same).withColumn("_times", whole + last)
     repeated = joined.filter("_times > 0").withColumn("pass", F.explode(F.expr("sequence(1, _times)")))
     place = (F.col("pass") - 1 + _place(F.col("pass"), _block())) / F.greatest(F.col("_plan.passes"), F.col("_times"))
     return repeated.withColumn("position", place).select(*documents.columns, "pass", "position")
