@@ -1,10 +1,10 @@
 """Removal of passages that many documents share, by content-defined chunks of lines.
 
-A text is read as lines: they end at a line break, or after punctuation that a space follows, so a
-paragraph on one long line has lines too. A rolling hash over each line and the one before it chooses
-the chunk boundaries: a chunk ends where that hash is a local minimum. Boundaries depend on nearby
-lines only, so a passage that was pasted at different places is cut at the same places, and every
-chunk but a text's last holds two lines or more.
+A text is read as short lines: they end at a line break, after punctuation that a space follows, and
+after words that their hash picks, so a paragraph on one long line has lines too. A rolling hash over each
+line and the one before it chooses the chunk boundaries: a chunk ends where that hash is lower than at the
+``REACH`` lines on either side. Boundaries depend on nearby lines only, so a passage that was pasted at
+different places is cut at the same places.
 
 A chunk of at least two lines and ``min_words`` words that occurs more than once in the whole table
 stays only where the document with the smallest ``doc_id`` has it first. Hashes just find candidates:
@@ -33,17 +33,20 @@ from pyspark.sql import types as T
 from riskloom.llm.textarrays import NOT_SPACE, Spans, Texts, byte_set, distinct, mix, slices
 
 MIN_WORDS = 8
+REACH = 3
 FILTER_BITS = 26
 
 _PUNCTUATION = byte_set((0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x3A, 0x3B), (0x3F, 0x3F))
 _LAST_ID = (1 << 63) - 1
 
 
-def lines(texts: Texts) -> Spans:
+def lines(texts: Texts, words: Spans) -> Spans:
     """Lines with what ends them; together they are the whole texts."""
     data = texts.data
+    picked = _PUNCTUATION[data[words.ends - 1]] | (words.hashes() & np.uint64(1)).astype(bool)
+    after = words.ends[picked & (words.ends < texts.offsets[words.text + 1])]
     ends = data == 0x0A
-    ends[1:] |= (data[1:] == 0x20) & _PUNCTUATION[data[:-1]]
+    ends[after] |= data[after] == 0x20
     first = np.zeros(len(data) + 1, bool)
     first[texts.offsets] = True
     first[1:] |= ends
@@ -53,7 +56,8 @@ def lines(texts: Texts) -> Spans:
 
 def chunks(texts: Texts, min_words: int = MIN_WORDS) -> tuple[Spans, np.ndarray]:
     """Chunks of two lines and ``min_words`` words or more, and their hashes."""
-    line = lines(texts)
+    words = texts.spans(NOT_SPACE)
+    line = lines(texts, words)
     if not len(line):
         return line, np.zeros(0, np.uint64)
     hashes = line.hashes()
@@ -61,12 +65,17 @@ def chunks(texts: Texts, min_words: int = MIN_WORDS) -> tuple[Spans, np.ndarray]
     rolling[1:] = mix(hashes[1:] * np.uint64(3) + hashes[:-1])
     last = np.append(line.text[1:] != line.text[:-1], True)
     low = np.ones(len(line), bool)
-    low[1:] &= rolling[1:] < rolling[:-1]
-    low[:-1] &= rolling[:-1] <= rolling[1:]
+    # The first line's rolling hash reaches into the text before, so no boundary is compared with it.
+    first = np.append(True, last[:-1])
+    rolling[first] = np.iinfo(np.uint64).max
+    for n in range(1, REACH + 1):
+        one_text = line.text[n:] == line.text[:-n]
+        low[n:] &= one_text & (rolling[n:] < rolling[:-n])
+        low[:-n] &= one_text & (rolling[:-n] <= rolling[n:])
+        low[:n] = low[-n:] = False
     ends = np.flatnonzero(low | last)
     starts = np.concatenate(([0], ends[:-1] + 1))
-    words = texts.spans(NOT_SPACE).starts
-    n_words = np.searchsorted(words, line.ends[ends]) - np.searchsorted(words, line.starts[starts])
+    n_words = np.searchsorted(words.starts, line.ends[ends]) - np.searchsorted(words.starts, line.starts[starts])
     long = (ends > starts) & (n_words >= min_words)
     starts, ends = starts[long], ends[long]
     found = Spans(texts, line.starts[starts], line.ends[ends], line.text[starts])

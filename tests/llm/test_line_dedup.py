@@ -1,4 +1,7 @@
+import pyarrow as pa
+
 from riskloom.llm import line_dedup
+from riskloom.llm.textarrays import slices
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -14,6 +17,26 @@ def test_shared_passage_stays_in_one_document(spark):
         assert prose(i, 80)[:200] in result[i].text and prose(i + 500, 80)[-200:] in result[i].text
 
 
+def test_passages_of_fifty_words_are_found(spark):
+    texts = []
+    for i in range(200):
+        passage = prose(5000 + i, 52)
+        texts += [(2 * i, f"{prose(i, 60)} {passage} {prose(i + 500, 70)}"), (2 * i + 1, f"{prose(i + 1000, 75)} {passage} {prose(i + 1500, 60)}")]
+    result = {r.doc_id: r for r in line_dedup.without_repeated_chunks(documents(spark, texts)).collect()}
+    assert not any(result[2 * i].removed_chunks for i in range(200))
+    assert sum(result[2 * i + 1].removed_chunks > 0 for i in range(200)) >= 190
+
+
+def test_chunks_do_not_depend_on_the_texts_around():
+    def bodies(texts):
+        (_, _, found), = slices(pa.array(texts))
+        spans, _ = line_dedup.chunks(found)
+        return [(int(t), found.data[a:b].tobytes()) for t, a, b in zip(spans.text, spans.starts, spans.ends)]
+
+    texts = [prose(1, 90) + ".", " " + prose(2, 90), "", "a b", "\n" + prose(3, 200), " x"]
+    assert bodies(texts) == [(i, body) for i, text in enumerate(texts) if text for _, body in bodies([text])]
+
+
 def test_copies_can_stay_whole(spark):
     text = prose(7, 200)
     rows = documents(spark, [(1, text), (2, text)])
