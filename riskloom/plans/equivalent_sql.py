@@ -611,3 +611,28 @@ BY_JOB.update(
         "investigator_vote": INVESTIGATOR_VOTE_SQL,
     }
 )
+
+CORRIDOR_VELOCITY_SQL = f"""WITH {TYPED_CTES.strip()}, weekly AS (
+  SELECT origin_country, destination_country,
+         transaction_date - CAST((((transaction_date - {AS_OF_SQL}) % 7) + 7) % 7 AS INTEGER) AS week_start,
+         max(destination_risk_level) AS destination_risk_level, count(*) AS n_transactions,
+         coalesce(CAST(sum(CAST(transaction_amount AS DECIMAL(38,10))) AS DOUBLE), 0) AS total_amount
+  FROM enriched_txns WHERE is_cross_border = 1 AND transaction_date IS NOT NULL GROUP BY ALL
+)
+SELECT w.*, coalesce(p.n_transactions, 0) AS previous_n_transactions, coalesce(p.total_amount, 0) AS previous_total_amount,
+       w.n_transactions / p.n_transactions AS count_growth,
+       CASE WHEN p.total_amount > 0 THEN w.total_amount / p.total_amount END AS amount_growth
+FROM weekly w LEFT JOIN weekly p ON p.week_start = w.week_start - 7
+  AND p.origin_country IS NOT DISTINCT FROM w.origin_country
+  AND p.destination_country IS NOT DISTINCT FROM w.destination_country
+"""
+STRUCTURING_DEPOSITS_SQL = _with(
+    """SELECT e.client_id, e.transaction_date AS window_end, count(*) AS n_deposits,
+              CAST(sum(CAST(d.transaction_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_amount, max(d.transaction_amount) AS max_amount
+       FROM (SELECT DISTINCT client_id, transaction_date FROM typed_txns
+             WHERE transaction_type = 'Deposit' AND transaction_amount > 0 AND transaction_amount <= 10000) e
+       JOIN typed_txns d ON d.client_id = e.client_id AND d.transaction_date BETWEEN e.transaction_date - 6 AND e.transaction_date
+       WHERE d.transaction_type = 'Deposit' AND d.transaction_amount > 0 AND d.transaction_amount <= 10000
+       GROUP BY ALL HAVING sum(CAST(d.transaction_amount AS DECIMAL(38,10))) > 10000"""
+)
+BY_JOB.update({"corridor_velocity": CORRIDOR_VELOCITY_SQL, "structuring_deposits": STRUCTURING_DEPOSITS_SQL})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskloom import settings
 from riskloom.functions.joins import heavy_keys
 from riskloom.operators import calibrate as cal
-from riskloom.operators import features, iforest, insights, quality, review, rules
+from riskloom.operators import enrich, features, iforest, insights, quality, review, rules, typed
 from riskloom.operators.dims import country_risk_dim as _country_risk_dim
 from riskloom.operators.dims import validate_country_dim
 from riskloom.operators.quantiles import approx_quantile
@@ -199,6 +199,19 @@ def high_risk_corridors(spark, data_dir, as_of=AS_OF):
     return insights.high_risk_corridors(_run(spark, data_dir, as_of).enriched_transactions)
 
 
+def corridor_velocity(spark, data_dir, as_of=AS_OF):
+    """Weekly cross-border payments per corridor and their growth, to spot a sudden flow into high-risk places."""
+    run = _run(spark, data_dir, as_of)
+    current = typed.typed_transactions(run.raw.account_txns, run.countries)
+    return insights.corridor_velocity(enrich.transaction_facts(current, run.countries, as_of), as_of)
+
+
+def structuring_deposits(spark, data_dir, as_of=AS_OF):
+    """Clients who split a large sum into deposits that each stay under the large-transaction limit."""
+    run = _run(spark, data_dir, as_of)
+    return insights.structuring_deposits(typed.typed_transactions(run.raw.account_txns, run.countries))
+
+
 def daily_transaction_volume(spark, data_dir, as_of=AS_OF):
     """Daily counts and amounts by status."""
     return insights.daily_transaction_volume(_run(spark, data_dir, as_of).enriched_transactions)

@@ -22,6 +22,8 @@ KEYS = {
     "transaction_validation_report": ["transaction_id", "ingested_at"],
     "unknown_country_values": ["source", "value"],
     "arrival_lag_distribution": ["lag_days"],
+    "corridor_velocity": ["origin_country", "destination_country", "week_start"],
+    "structuring_deposits": ["client_id", "window_end"],
     "review_votes": ["client_id", "vote_order"],
 }
 
