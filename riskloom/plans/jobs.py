@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom import settings
-from riskloom.functions.joins import heavy_keys
+from riskloom.functions.joins import bounded_broadcast, heavy_keys
 from riskloom.operators import calibrate as cal
 from riskloom.operators import enrich, features, iforest, insights, quality, review, rules, typed
 from riskloom.operators.dims import country_risk_dim as _country_risk_dim
@@ -180,7 +180,7 @@ def client_risk_flags(spark, data_dir, as_of=AS_OF):
     run = _run(spark, data_dir, as_of)
     named = rules.countries_named_by_rules(run.scoped_rules)
     ec = run.enriched_clients
-    flagged = ec.join(F.broadcast(named.withColumn("__listed", F.lit(1))), ec["country"] == named["named_country"], "left")
+    flagged = ec.join(bounded_broadcast(named.withColumn("__listed", F.lit(1))), ec["country"] == named["named_country"], "left")
     return flagged.select(
         "client_id",
         F.coalesce(F.col("__listed"), F.lit(0)).cast("int").alias("tx_from_high_risk_origin"),
