@@ -1,17 +1,13 @@
 """Isolation forest (Liu, Ting and Zhou, "Isolation Forest", ICDM 2008) on Spark.
 
-Fitting never multiplies the table by the number of trees:
-
-1. one pass keeps the rows whose seeded ``xxhash64`` of the id falls below a cut chosen to
-   yield a little more than ``trees * psi`` rows; the exact ``trees * psi`` smallest hashes
-   form the sample pool (a uniform sample, bounded in size whatever the table size);
-2. the pool is broadcast and ``mapInPandas`` over the tree ids fits the trees on executors,
-   each tree drawing its ``psi`` rows without replacement from the pool with a generator
-   seeded by ``(seed, tree_id)``;
+1. every tree draws its own ``psi`` rows from the whole table: a row is a candidate for a tree when a
+   seeded hash of its id and the tree is below a cut, which leaves a little more than ``psi`` rows
+   a tree whatever the table's size;
+2. the candidates are grouped by tree, and executors fit each tree on the ``psi`` smallest hashes;
 3. the model (at most ``trees * (2 psi - 1)`` nodes) is broadcast and an Arrow-batched pandas
    UDF scores rows with a traversal vectorized over rows and trees.
 
-Pool rows are ordered by id before sampling, so the model does not depend on partitioning.
+A tree's rows are ordered by id before fitting, so the model does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -163,22 +159,20 @@ def raw_scores(arrays: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     return -np.power(2.0, -mean_h / norm)
 
 
-def _sample_pool(df: DataFrame, id_col: str, features: list[str], size: int, n: int, seed: int) -> pd.DataFrame:
-    """The ``size`` rows with the smallest seeded id hash, collected (the pool is bounded)."""
-    h = F.xxhash64(F.col(id_col), F.lit(seed))
-    frac = min(1.0, 1.5 * size / max(n, 1) + 64.0 / max(n, 1))
-    while True:
-        if frac >= 1.0:
-            cand = df.select(id_col, h.alias("__h"), *features)
-        else:
-            cut = int(-(2**63) + frac * 2.0**64)
-            cand = df.select(id_col, h.alias("__h"), *features).filter(F.col("__h") < F.lit(cut))
-        pdf = cand.toPandas()
-        if len(pdf) >= size or frac >= 1.0:
-            break
-        frac = min(1.0, frac * 2)
-    pdf = pdf.sort_values(["__h", id_col]).head(size)
-    return pdf.sort_values(id_col).reset_index(drop=True)
+def tree_candidates(df: DataFrame, id_col: str, features: list[str], n_trees: int, psi: int, n: int, seed: int) -> DataFrame:
+    """Rows that each tree may draw: those whose ``draw`` for the tree is below a common cut.
+
+    The cut lies eight standard deviations above ``psi`` expected rows, so no tree runs short.
+    """
+    share = min(1.0, (psi + 8 * math.sqrt(psi) + 16) / n)
+    cut = min(2**63 - 1, int(share * 2.0**64) - 2**63)
+
+    def draw(tree):
+        return F.xxhash64(F.col(id_col), tree, F.lit(seed))
+
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: draw(tree) <= F.lit(cut))
+    drawn = df.select(F.col(id_col), *features, F.explode(trees).alias("tree_id"))
+    return drawn.withColumn("draw", draw(F.col("tree_id")))
 
 
 def fit_forest(
@@ -196,32 +190,22 @@ def fit_forest(
     if n == 0:
         empty = pd.DataFrame({f.name: pd.Series(dtype="int64" if f.name != "threshold" else "float64") for f in NODE_SCHEMA})
         return ForestModel(tuple(features), psi, n_trees, empty)
-    pool = _sample_pool(df, id_col, features, min(n, n_trees * psi), n, seed)
-    x_pool = pool[features].to_numpy(dtype=np.float64)
-    pool_b = spark.sparkContext.broadcast(x_pool)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
 
-    def fit_batches(batches):
-        x_all = pool_b.value
-        for batch in batches:
-            out = []
-            for tree_id in batch["id"].tolist():
-                rng = np.random.default_rng([seed, int(tree_id)])
-                pick = np.sort(rng.choice(len(x_all), size=psi, replace=False))
-                for row in grow_tree(x_all[pick], rng, max_depth):
-                    out.append((int(tree_id), *row))
-            yield pd.DataFrame(out, columns=[f.name for f in NODE_SCHEMA])
-
-    n_parts = max(1, min(n_trees, spark.sparkContext.defaultParallelism))
+    def fit_tree(rows: pd.DataFrame) -> pd.DataFrame:
+        tree_id = int(rows["tree_id"].iloc[0])
+        picked = rows.sort_values(["draw", id_col]).head(psi).sort_values(id_col)
+        grown = grow_tree(picked[features].to_numpy(dtype=np.float64), np.random.default_rng([seed, tree_id]), max_depth)
+        return pd.DataFrame([(tree_id, *node) for node in grown], columns=[f.name for f in NODE_SCHEMA])
+
     nodes = (
-        spark.range(0, n_trees, 1, n_parts)
-        .select(F.col("id").cast("int").alias("id"))
-        .mapInPandas(fit_batches, NODE_SCHEMA)
+        tree_candidates(df, id_col, features, n_trees, psi, n, seed)
+        .groupBy("tree_id")
+        .applyInPandas(fit_tree, NODE_SCHEMA)
         .toPandas()
         .sort_values(["tree_id", "node_id"])
         .reset_index(drop=True)
     )
-    pool_b.unpersist()
     return ForestModel(tuple(features), psi, n_trees, nodes)
 
 

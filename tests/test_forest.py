@@ -27,6 +27,14 @@ def test_planted_outlier_scores_lowest_and_ties_equal(spark, blob):
     assert all(-1.0 <= v <= 0.0 for v in scored.values())
 
 
+def test_each_tree_draws_from_the_whole_table(spark):
+    rows = spark.range(20_000).withColumn("f1", F.col("id").cast("double"))
+    drawn = iforest.tree_candidates(rows, "id", ["f1"], 40, 64, 20_000, 42).toPandas()
+    assert drawn.groupby("tree_id").size().min() >= 64 and drawn["tree_id"].nunique() == 40
+    # Independent draws rarely meet; trees that shared one pool of 40 * 64 rows could not reach more than it holds.
+    assert drawn["id"].nunique() > 40 * 64
+
+
 def test_model_independent_of_partitioning(spark, blob):
     a = iforest.fit_forest(blob.repartition(7), "id", ["f1", "f2", "f3"], n_trees=30, max_samples=64, seed=42)
     b = iforest.fit_forest(blob.coalesce(1).orderBy(F.desc("id")), "id", ["f1", "f2", "f3"], n_trees=30, max_samples=64, seed=42)
