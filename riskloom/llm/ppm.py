@@ -7,12 +7,14 @@ to equal chances for all bytes. The escape probability follows from how many dif
 have needed no escape. So the chances of all bytes add up to one in every context. The end of a text is
 predicted like a byte; the value 255, which UTF-8 never uses, stands for it.
 
-Every training text is counted. A context string enters the trie if it makes up at least 1/2^20 of all
-counted positions; rarer ones are predicted through shorter contexts. There can be no more than 2^20 such
-strings of each length, whatever the corpus, so the trie can be broadcast.
+Every training text is counted, and every string of the corpus has its part in the scores. The strings of up
+to ``SHORT`` bytes are broadcast; the alphabet alone limits their number. Longer ones grow with the corpus, so
+they are spread by the last ``SHORT`` bytes of their context. All that a chance depends on is then in one place:
+the contexts a byte may be predicted from end alike. The texts are dealt into blocks. Each block sends its
+distinct strings there once, and gets their chances back.
 
 A plain model of words serves for comparison: the product of add-one estimates of all words and of the end.
-Word counts grow with the corpus. Those of frequent words, of which there are at most 2^20 likewise, are
+Word counts grow with the corpus. Those of frequent words, of which there are at most 2^20, are
 broadcast. The others are looked up by a join, in which no word can have many rows.
 
 Odd input: null and empty texts consist of the end alone; a null ``doc_id`` counts as an empty one when
@@ -27,16 +29,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.textarrays import NOT_SPACE, Tally, Texts, slices
+from riskloom.llm.textarrays import NOT_SPACE, Tally, Texts, distinct, mix, slices
 from riskloom.sources.tables import TableStore
 
 ORDER = 5
 DISCOUNT = 0.5
 END = 255
 SHARE_BITS = 20
+SHORT = 3
+# Bytes of text in a block, and places that the longer strings are spread over.
+BLOCK_BYTES = 16 << 20
+PLACES = 1024
 
 # Key of the end among the words; word hashes only meet it with a probability of 2^-64 each.
 END_WORD = np.uint64(0)
@@ -68,29 +75,28 @@ class Trie:
     escapes: list[np.ndarray]
 
     @classmethod
-    def build(cls, strings: list[np.ndarray], counts: list[np.ndarray]) -> "Trie":
-        """From the sorted strings of each length (1 to ``ORDER`` + 1 bytes) and their counts."""
+    def build(cls, strings: list[np.ndarray], counts: list[np.ndarray], shorter: "Trie | None" = None) -> "Trie":
+        """From the sorted strings of each length (up to ``ORDER`` + 1 bytes) and their counts.
+
+        Lengths begin at 1, or after those of the trie ``shorter``, which the result includes.
+        """
         trie = cls([], [], [], [])
-        for order, (keys, n) in enumerate(zip(strings, counts)):
+        if shorter:
+            trie = cls([*shorter.strings], [*shorter.chances], [*shorter.known], [*shorter.escapes])
+        for order, (keys, n) in enumerate(zip(strings, counts), len(trie.strings)):
             context = keys >> np.uint64(8)
             first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), context[1:] != context[:-1])))
             if not len(first):
                 trie._add(keys, np.zeros(0), keys, np.zeros(0))
                 continue
             followers = np.diff(np.append(first, len(keys)))
-            kept = np.add.reduceat(n, first)
-            total = kept.copy()
-            if order:
-                # The context's own count includes followers too rare for the trie.
-                at, found = _find(strings[order - 1], context[first])
-                total[found] = np.maximum(total[found], counts[order - 1][at[found]])
-            shorter = np.exp(trie.log_chance(keys, order - 1))
-            left = np.maximum(1 - np.add.reduceat(shorter, first), 1e-9)
+            total = np.add.reduceat(n, first)
+            left = np.maximum(1 - np.add.reduceat(np.exp(trie.log_chance(keys, order - 1)), first), 1e-9)
             trie._add(
                 keys,
                 np.log((n - DISCOUNT) / np.repeat(total, followers)),
                 context[first],
-                np.log((total - kept + DISCOUNT * followers) / total) - np.log(left),
+                np.log(DISCOUNT * followers / total) - np.log(left),
             )
         return trie
 
@@ -104,7 +110,7 @@ class Trie:
         """Chance of the last byte of each code after the ``order`` bytes before it."""
         if order < 0:
             return np.full(len(codes), -np.log(256))
-        codes = codes & np.uint64((1 << (8 * order + 8)) - 1)
+        codes = _last(codes, order + 1)
         at, found = _find(self.strings[order], codes)
         result = np.zeros(len(codes))
         result[found] = self.chances[order][at[found]]
@@ -116,6 +122,19 @@ class Trie:
         return result
 
 
+def _last(codes: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of each string."""
+    return codes & np.uint64((1 << (8 * length)) - 1)
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of the counts of each."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``keys`` in a sorted table, and which of them are there."""
     if not len(table):
@@ -124,19 +143,19 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-def log10_probability(trie: Trie, texts: Texts) -> np.ndarray:
-    """Code length of each text as a base-10 logarithm (negative)."""
+def log10_probability(strings: np.ndarray, chances: np.ndarray, texts: Texts) -> np.ndarray:
+    """Code length of each text as a base-10 logarithm (negative), from the chances of its sorted strings."""
     codes, first = contexts(texts)
     order = np.argsort(codes)
     ordered = codes[order]
     new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
     chance = np.empty(len(codes))
-    chance[order] = trie.log_chance(ordered[new])[np.cumsum(new) - 1]
+    chance[order] = chances[np.searchsorted(strings, ordered[new])][np.cumsum(new) - 1]
     return np.add.reduceat(chance, first) / np.log(10)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of byte strings, one row for each distinct one of a task."""
+    """Counts of words and of ``SHORT`` bytes in a row, one row for each distinct one of a task."""
     words, strings = Tally(), Tally()
 
     def rows(kind: int, tally: Tally) -> pa.RecordBatch:
@@ -147,7 +166,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, texts in slices(batch.column("text")):
             texts = texts.lowered()
             words.add(np.append(texts.spans(NOT_SPACE).hashes(), np.full(len(texts), END_WORD)))
-            strings.add(contexts(texts)[0])
+            strings.add(_last(contexts(texts)[0], SHORT))
             for kind, tally in enumerate((words, strings)):
                 if tally.full:
                     yield rows(kind, tally)
@@ -161,21 +180,59 @@ def _sorted(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], counts[order]
 
 
-def _trie(strings: DataFrame) -> Trie:
-    """The trie of the strings that are frequent enough, at most 2^SHARE_BITS of each length."""
-    total = strings.agg(F.sum("n")).first()[0] or 0
-    length = F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1))).alias("length")
-    shorter = F.col("key").bitwiseAND(F.expr(f"if(length = 8, -1L, shiftleft(1L, cast(8 * length as int)) - 1)"))
-    frequent = (
-        strings.select("key", "n", length)
-        .groupBy("length", shorter.alias("key"))
-        .agg(F.sum("n").alias("n"))
-        .filter(F.col("n") >= F.lit(total / (1 << SHARE_BITS)))
-        .toArrow()
+def _levels(keys: np.ndarray, counts: np.ndarray, lengths: range) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Strings of each length and their counts, from those of longer strings."""
+    levels = [_summed(_last(keys, length), counts) for length in lengths]
+    return [strings for strings, _ in levels], [n for _, n in levels]
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on: sorted keys compress to a third that way."""
+    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+
+
+def _block_strings(block: pa.Table) -> pa.Table:
+    """The distinct strings of a block's texts by place, and how often its training texts have each."""
+    found = []
+    for training in (True, False):
+        tally = Tally()
+        rows = block.filter(pc.equal(block.column("training"), training))
+        for _, _, texts in slices(rows.column("text").combine_chunks()):
+            tally.add(contexts(texts.lowered())[0])
+        found.append(tally.take())
+    (trained, counts), (others, _) = found
+    keys = distinct(np.concatenate((trained, others)))[0]
+    n = np.zeros(len(keys), np.int32)
+    n[np.searchsorted(keys, trained)] = counts
+    place = (mix(_last(keys >> np.uint64(8), SHORT)) % np.uint64(PLACES)).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    places, sizes = distinct(place)
+    ends = np.cumsum(sizes)
+    parts = [order[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
+    return pa.table(
+        {
+            "block": pa.array(np.full(len(parts), block.column("block")[0].as_py(), np.int64)),
+            "place": pa.array(places),
+            "strings": pa.array([_packed(keys[part]) for part in parts], pa.binary()),
+            "counts": pa.array([n[part].tobytes() for part in parts], pa.binary()),
+        }
     )
-    lengths = frequent.column("length").to_numpy()
-    tables = [_sorted(frequent.filter(pa.array(lengths == n))) for n in range(1, ORDER + 2)]
-    return Trie.build([t[0] for t in tables], [t[1] for t in tables])
+
+
+def _place_chances(shorter: Trie, place: pa.Table) -> pa.Table:
+    """The chances of all strings of a place, for each block that asks for them."""
+    asked = [_unpacked(part) for part in place.column("strings").to_pylist()]
+    counts = np.concatenate([np.frombuffer(part, np.int32) for part in place.column("counts").to_pylist()]).astype(np.int64)
+    keys, n = _summed(np.concatenate(asked), counts)
+    trained = n > 0
+    trie = Trie.build(*_levels(keys[trained], n[trained], range(SHORT + 1, ORDER + 2)), shorter)
+    chances = trie.log_chance(keys).astype(np.float32)
+    answers = [chances[np.searchsorted(keys, part)].tobytes() for part in asked]
+    return place.select(["block", "strings"]).append_column("chances", pa.array(answers, pa.binary()))
 
 
 def scored(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -186,42 +243,67 @@ def scored(documents: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     store = TableStore.fresh(spark, "ppm")
-    counts = documents.filter(~held_out).select("text").mapInArrow(_count, "kind int, key long, n long")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Blocks are fixed by writing them.
+    texts = store.write(
+        documents.select(
+            "doc_id",
+            held_out.alias("held_out"),
+            F.coalesce(~held_out, F.lit(False)).alias("training"),
+            "text",
+            F.floor(F.rand(1) * (size // BLOCK_BYTES + 1)).alias("block"),
+        ),
+        "texts",
+    )
+    counts = texts.filter("training").select("text").mapInArrow(_count, "kind int, key long, n long")
     counts = store.write(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts", ["kind"])
     words, strings = counts.filter("kind = 0"), counts.filter("kind = 1")
     total, distinct_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     enough = total / (1 << SHARE_BITS)
-    frequent = _sorted(words.filter(F.col("n") >= enough).select("key", "n").toArrow())
-    shared = spark.sparkContext.broadcast((_trie(strings), *frequent))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, keys, known = shared.value
+    frequent = spark.sparkContext.broadcast(_sorted(words.filter(F.col("n") >= enough).select("key", "n").toArrow()))
+    short = _levels(*_sorted(strings.select("key", "n").toArrow()), range(1, SHORT + 1))
+    shorter = spark.sparkContext.broadcast(Trie.build(*short))
+
+    def place_chances(place: pa.Table) -> pa.Table:
+        return _place_chances(shorter.value, place)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        strings = np.concatenate([_unpacked(part) for part in answers.column("strings").to_pylist()])
+        chances = np.frombuffer(b"".join(answers.column("chances").to_pylist()), np.float32)
+        order = np.argsort(strings)
+        strings, chances = strings[order], chances[order]
+        keys, known = frequent.value
         logs = np.log10(known + 1.0)
-        for batch in batches:
-            for first, end, texts in slices(batch.column("text")):
-                texts = texts.lowered()
-                spans = texts.spans(NOT_SPACE)
-                hashes = np.append(spans.hashes(), np.full(len(texts), END_WORD))
-                text = np.append(spans.text, np.arange(len(texts)))
-                at, found = _find(keys, hashes)
-                rare = np.flatnonzero(~found)
-                rare = rare[np.argsort(text[rare], kind="stable")]
-                bounds = np.searchsorted(text[rare], np.arange(len(texts) + 1))
-                found = np.flatnonzero(found)
-                yield pa.RecordBatch.from_pydict(
+        scores = []
+        for first, end, texts in slices(block.column("text").combine_chunks()):
+            texts = texts.lowered()
+            spans = texts.spans(NOT_SPACE)
+            hashes = np.append(spans.hashes(), np.full(len(texts), END_WORD))
+            text = np.append(spans.text, np.arange(len(texts)))
+            at, found = _find(keys, hashes)
+            rare = np.flatnonzero(~found)
+            rare = rare[np.argsort(text[rare], kind="stable")]
+            bounds = np.searchsorted(text[rare], np.arange(len(texts) + 1))
+            found = np.flatnonzero(found)
+            scores.append(
+                pa.table(
                     {
-                        "doc_id": batch.column("doc_id").slice(first, end - first),
-                        "held_out": batch.column("held_out").slice(first, end - first),
+                        "doc_id": block.column("doc_id").slice(first, end - first),
+                        "held_out": block.column("held_out").slice(first, end - first),
                         "n_tokens": np.bincount(text, minlength=len(texts)),
                         "n_frequent": np.bincount(text[found], minlength=len(texts)),
                         "frequent_log": np.bincount(text[found], logs[at[found]], len(texts)) if len(found) else np.zeros(len(texts)),
-                        "score": log10_probability(trie, texts),
+                        "score": log10_probability(strings, chances, texts),
                         "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes[rare].view(np.int64))),
                     }
                 )
+            )
+        return pa.concat_tables(scores)
 
+    asked = texts.groupBy("block").applyInArrow(_block_strings, "block long, place long, strings binary, counts binary")
+    answers = asked.groupBy("place").applyInArrow(place_chances, "block long, strings binary, chances binary")
     kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = documents.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
+    rows = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score,
         f"doc_id {kind}, held_out boolean, n_tokens long, n_frequent long, frequent_log double, score double, rare array<long>",
     )

@@ -50,6 +50,17 @@ def test_word_model_equals_its_definition_and_trie_learns(spark):
     assert copy.score > -0.5 * len(texts[20][1].encode()) * math.log10(256)
 
 
+def test_rare_strings_count_in_a_large_corpus(spark):
+    # Made-up texts: three megabytes of filler, and a phrase that only two training texts hold.
+    phrase = "quizzical jackdaws vex my sphinx"
+    texts = [(1, "ab " * 1_000_000), (2, phrase), (3, phrase), (5, phrase), (6, f"new {phrase}")]
+    rows = {r.doc_id: r.score for r in ppm.scored(documents(spark, texts), F.col("doc_id") >= 5).collect()}
+    trie = small_trie([t.encode() for d, t in texts if d < 5])
+    for doc_id, text in texts:
+        codes = ppm.contexts(Texts(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)])))[0]
+        assert rows[doc_id] == pytest.approx(trie.log_chance(codes).sum() / math.log(10), rel=1e-6)
+
+
 def test_without_training_texts_all_bytes_are_equally_likely(spark):
     row = ppm.scored(documents(spark, [(1, "abc")]), F.lit(True)).first()
     assert row.score == pytest.approx(-4 * math.log10(256)) and row.n_known == 0
