@@ -4,7 +4,8 @@ Each licence notice has a template. Of its words, the ``ANCHORS`` that the fewes
 highest inverse document frequency) are indexed with their positions. A text is looked up by these words:
 each hit says where the template would have to begin, and two hits of different words that agree make a
 match worth checking. It counts if the template's mandatory key phrase stands within it and at least
-``MATCH_SHARE`` of the template's words are in their places.
+``MATCH_SHARE`` of the template's words are in their places, give or take ``SLACK`` words, so that a word more
+or less does not lose what follows it.
 
 Names of licences are also found as plain phrases, wherever their words stand one after the other.
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 ANCHORS = 3
 MATCH_SHARE = 0.7
+SLACK = 2
 PHRASE_SCORE = 0.5
 
 
@@ -141,10 +143,15 @@ def _matches(index: list[tuple[str, int, int]], templates: tuple[Template, ...])
 
     def checked(x: Column) -> Column:
         template = F.get(table, x["template"])
-        in_place = F.size(F.filter(template["words"], lambda w, i: F.get("words", x["begin"] + i) == w))
+
+        def near(i: Column) -> Column:
+            return F.array(*(F.get("words", x["begin"] + i + d) for d in range(-SLACK, SLACK + 1)))
+
+        in_place = F.size(F.filter(template["words"], lambda w, i: F.array_contains(near(i), w)))
         length = F.size(template["words"])
         # A template that begins before the text does has lost its first words.
-        window = F.slice("words", F.greatest(x["begin"], F.lit(0)) + 1, length + F.least(x["begin"], F.lit(0)))
+        first = F.greatest(x["begin"] - SLACK, F.lit(0))
+        window = F.slice("words", first + 1, x["begin"] + length + SLACK - first)
         held = F.contains(F.concat(F.lit(" "), F.array_join(window, " "), F.lit(" ")), template["key_phrase"])
         return F.struct(template["label"].alias("label"), F.when(held, in_place / length).otherwise(0.0).alias("share"))
 

@@ -20,6 +20,13 @@ def test_phrases_and_notices(spark):
     assert all(rows[i].labels == "" and rows[i].n_base == 0 for i in (4, 5, 6))
 
 
+def test_a_missing_or_added_word_does_not_lose_a_notice(spark):
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"
+    bsd = "Redistribution and use in source and binary forms, with or even without modification, are permitted"
+    rows = license_scan.scanned(documents(spark, [(1, isc), (2, f"{prose(1, 30)} {bsd}")])).collect()
+    assert {r.doc_id: r.labels for r in rows} == {1: "isc", 2: "bsd"}
+
+
 def test_odd_rows(spark):
     rows = license_scan.scanned(documents(spark, ODD)).collect()
     assert sorted(r.n_words for r in rows)[:4] == [0, 0, 0, 0]
