@@ -2,8 +2,8 @@
 
 Prose shrinks by about half under Zstandard. Text that says the same again and again shrinks far more,
 and random or encoded data hardly at all. The ratio (compressed size by size) also depends on length, so
-each length has a band of its own. It is checked for the whole text, and for chunks of fixed size, which
-show a long stretch of junk inside a text that is fine as a whole. A text is rejected when its own ratio
+each length has a band of its own. It is checked for the whole text, and for chunks that cover it to its end,
+which show a long stretch of junk inside a text that is fine as a whole. Shorter texts have smaller chunks. A text is rejected when its own ratio
 lies outside its band, or those of more than ``CHUNK_SHARE`` of its chunks do.
 
 Before that, two plain rules apply: at least ``MIN_WORDS`` words, and at most ``REPEAT_PERCENT`` percent
@@ -37,8 +37,12 @@ RATIO_BANDS = (
     (4096, 0.28, 0.80),
     (float("inf"), 0.22, 0.75),
 )
-CHUNK_BYTES = 4096
-CHUNK_BAND = (0.25, 0.80)
+# Chunk sizes, and least and greatest ratio of a chunk. A text has the largest chunks that fit into it.
+CHUNK_BANDS = (
+    (4096, 0.25, 0.80),
+    (1024, 0.25, 0.80),
+    (256, 0.25, 0.90),
+)
 CHUNK_SHARE = 0.25
 LEVEL = 3
 
@@ -93,10 +97,12 @@ def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[floa
     size = len(text)
     ratio = len(compressor.compress(text)) / size
     low, high = next((low, high) for below, low, high in RATIO_BANDS if size < below)
-    # A short rest at the end is judged as part of the whole text only.
-    chunks = [text[i : i + CHUNK_BYTES] for i in range(0, size - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    outside = sum(not CHUNK_BAND[0] <= len(compressor.compress(c)) / CHUNK_BYTES <= CHUNK_BAND[1] for c in chunks)
-    return ratio, len(chunks), outside, low <= ratio <= high and outside <= CHUNK_SHARE * len(chunks)
+    fine = low <= ratio <= high
+    chunk, low, high = next((band for band in CHUNK_BANDS if band[0] <= size), (size, low, high))
+    # The last chunk ends with the text, and may overlap the one before.
+    chunks = [text[min(i, size - chunk) :][:chunk] for i in range(0, size, chunk)]
+    outside = sum(not low <= len(compressor.compress(c)) / chunk <= high for c in chunks)
+    return ratio, len(chunks), outside, fine and outside <= CHUNK_SHARE * len(chunks)
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

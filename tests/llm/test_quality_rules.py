@@ -28,6 +28,14 @@ def test_compression_rejects_repetition_and_noise(spark):
     assert {d: r.kept for d, r in rows.items()} == {1: True, 2: False, 3: False, 4: True}
 
 
+def test_junk_at_the_end_of_a_text_counts(spark):
+    # Made-up junk: random printable characters after ordinary sentences.
+    rng = random.Random(2)
+    junk = "".join(chr(rng.randint(33, 126)) for _ in range(3900))
+    texts = [(1, prose(7, 900)[:4000] + " " + junk), (2, prose(8, 400)[:1500] + " " + junk[:1300])]
+    assert not any(r.kept for r in quality_rules.judged(documents(spark, texts)).collect())
+
+
 def test_odd_rows(spark):
     rows = quality_rules.judged(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD)
