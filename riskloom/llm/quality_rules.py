@@ -30,17 +30,19 @@ REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 
 # Bytes of text below which the limits hold, least and greatest ratio. Below 256 bytes the format's own
-# overhead hides how regular the text is, so only extreme repetition counts.
+# overhead hides how regular the text is, so only extreme repetition counts. From there on, the upper limits lie
+# between prose and Base64, which shrinks to 0.84 at 512 bytes, 0.80 at 1024 and 0.76 at 4096.
 RATIO_BANDS = (
     (256, 0.20, 9.0),
-    (1024, 0.30, 0.90),
-    (4096, 0.28, 0.80),
-    (float("inf"), 0.22, 0.75),
+    (512, 0.30, 0.84),
+    (1024, 0.30, 0.79),
+    (4096, 0.28, 0.74),
+    (float("inf"), 0.22, 0.72),
 )
 # Chunk sizes, and least and greatest ratio of a chunk. A text has the largest chunks that fit into it.
 CHUNK_BANDS = (
-    (4096, 0.25, 0.80),
-    (1024, 0.25, 0.80),
+    (4096, 0.25, 0.72),
+    (1024, 0.25, 0.76),
     (256, 0.25, 0.90),
 )
 CHUNK_SHARE = 0.25

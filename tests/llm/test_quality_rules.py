@@ -2,6 +2,8 @@ import base64
 import random
 from collections import Counter
 
+import zstandard
+
 from riskloom.llm import quality_rules
 from tests.llm.rows import ODD, documents, prose
 
@@ -36,6 +38,17 @@ def test_junk_at_the_end_of_a_text_counts(spark):
     assert not any(r.kept for r in quality_rules.judged(documents(spark, texts)).collect())
 
 
+def test_base64_is_rejected_in_short_and_long_texts():
+    # Made-up data: random bytes in Base64 lines, alone and after ordinary sentences.
+    compressor = zstandard.ZstdCompressor(level=quality_rules.LEVEL, write_content_size=False)
+    encoded = base64.encodebytes(random.Random(3).randbytes(20_000))
+    sentences = prose(9, 3000).encode()
+    for text in (encoded[:400], encoded[:900], encoded[:3000], sentences[:8000] + encoded[:19_000]):
+        assert not quality_rules.compression(text, compressor)[3]
+    for size in (300, 600, 1100, 3000, 5000, 12_000):
+        assert quality_rules.compression(sentences[:size].decode(errors="ignore").encode(), compressor)[3]
+
+
 def test_odd_rows(spark):
     rows = quality_rules.judged(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD)
