@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, license_scan, line_dedup, mixing, nearest, ngram_join, ppm, quality_classifier, quality_rules
+from riskloom.llm import (
+    bpe,
+    content_sort,
+    license_scan,
+    line_dedup,
+    mixing,
+    nearest,
+    ngram_join,
+    ppm,
+    quality_classifier,
+    quality_rules,
+)
 from riskloom.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -59,6 +70,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mixed(documents, plan).select("doc_id", "source", "pass", "position")
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are equal but for white space, and which of them stays."""
+    return content_sort.copies(read(spark, data_dir, "documents"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and group of similar documents of each document."""
     similar = ngram_join.similar_documents(read(spark, data_dir, "documents"))
