@@ -1,8 +1,9 @@
 """Exact copies, found by sorting whole texts.
 
-Two texts are copies when they are equal after white space is taken out. Spark samples the texts for splitters
-and deals the rows over partitions by range, so equal texts meet in one partition. Each partition is sorted, on
-disk where memory does not hold it, and each text is compared in full with its neighbour.
+Two texts are copies when they are equal after white space is taken out. The order is that of their first
+characters, then of a hash, then of the whole texts. Spark samples splitters, which need only the short keys, and
+deals the rows over partitions by range, so equal texts meet in one partition. Each partition is sorted, on disk
+where memory does not hold it, and each text is compared in full with its neighbour.
 
 A text with more copies than a partition's fair share of all rows is dealt by text and part, where the part
 comes from a hash of the row's id. The parts are neighbours in the order too, but may lie in several
@@ -25,6 +26,9 @@ from riskloom.sources.tables import TableStore
 # Space, tab, newline, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
 
+# So many first characters are part of a splitter.
+OPENING = 32
+
 
 def _in_parts(rows: DataFrame) -> DataFrame:
     """Add ``n_parts``, null but for texts with more copies than a partition's fair share of the rows.
@@ -44,9 +48,10 @@ def _judged(rows: DataFrame) -> DataFrame:
     rows = rows.select("row", "id", F.length(text).alias("length"), body.alias("body"))
     parts = _in_parts(rows.withColumn("fingerprint", F.xxhash64("body")))
     part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("n_parts")), F.lit(0))
-    dealt = parts.withColumn("part", part).repartitionByRange("body", "part")
+    keys = ["opening", "fingerprint", "part"]
+    dealt = parts.withColumns({"opening": F.substring("body", 1, OPENING), "part": part}).repartitionByRange(*keys)
 
-    equal = Window.partitionBy("body", "part")
+    equal = Window.partitionBy(*keys, "body")
     best_first = equal.orderBy(F.desc("length"), F.asc_nulls_last("id"))
     rank = F.struct((-F.col("length")).alias("shorter"), F.col("id").isNull().alias("no_id"), "id")
     compared = dealt.select(
