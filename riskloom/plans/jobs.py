@@ -1,8 +1,9 @@
 """Runnable jobs, one per report or table, each taking ``(spark, data_dir)``.
 
-A job builds a :class:`~riskloom.plans.run.RiskRun` over the raw tables of ``data_dir``, runs
-the stages it needs (written once to the shared folder) and returns its result as a
-DataFrame. ``as_of`` and the forest seed are keyword parameters with the run defaults.
+A job builds a :class:`~riskloom.plans.run.RiskRun` over the raw tables of ``data_dir``, publishes
+the stages it needs and returns its result as a DataFrame. ``as_of`` and the forest seed are keyword
+parameters with the run defaults. Published tables have a fixed place for each data folder; jobs that
+write reports or tables for others take another place as ``store``.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from riskloom.operators.dims import validate_country_dim
 from riskloom.operators.quantiles import approx_quantile
 from riskloom.plans.run import CLIENT_RULE_SUMMARY_COLUMNS, TX_RULE_SUMMARY_COLUMNS, RiskRun
 from riskloom.sources import schemas
-from riskloom.sources.tables import read_csv, write_csv
+from riskloom.sources.published import PublishedTables
+from riskloom.sources.tables import RawTables, TableStore, read_csv, table_path, write_csv
 
 AS_OF = settings.AS_OF
 
 
-def _run(spark: SparkSession, data_dir: str, as_of: dt.date) -> RiskRun:
-    return RiskRun(spark, data_dir, as_of=as_of)
+def _run(spark: SparkSession, data_dir: str, as_of: dt.date, store: TableStore | None = None) -> RiskRun:
+    return RiskRun(spark, data_dir, as_of=as_of, store=store)
 
 
 def _with_global_share(counts: DataFrame, count_col: str, out: str) -> DataFrame:
@@ -42,19 +44,21 @@ def _with_global_share(counts: DataFrame, count_col: str, out: str) -> DataFrame
 # ---- typed inputs and dimension ----------------------------------------------------------
 
 
-def typed_transactions(spark, data_dir, as_of=AS_OF):
+def typed_transactions(spark, data_dir, as_of=AS_OF, store=None):
     """Current version of each transaction with typed amount, date, enumerations and countries."""
-    return _run(spark, data_dir, as_of).typed_transactions
+    return _run(spark, data_dir, as_of, store).typed_transactions
 
 
-def typed_clients(spark, data_dir, as_of=AS_OF):
-    """One typed, standardized row per client of the master extract."""
-    return _run(spark, data_dir, as_of).typed_clients
+def typed_clients(spark, data_dir, as_of=AS_OF, store=None):
+    """One typed, standardized row per client of the master extract; updates the published client master."""
+    run = _run(spark, data_dir, as_of, store)
+    run.update_client_master()
+    return run.typed_clients
 
 
-def typed_documents(spark, data_dir, as_of=AS_OF):
+def typed_documents(spark, data_dir, as_of=AS_OF, store=None):
     """Typed identity documents with each client's document of record marked."""
-    return _run(spark, data_dir, as_of).typed_documents
+    return _run(spark, data_dir, as_of, store).typed_documents
 
 
 def country_risk_dim(spark, data_dir, as_of=AS_OF):
@@ -155,19 +159,28 @@ def kyc_status_by_country(spark, data_dir, as_of=AS_OF):
 # ---- enrichment --------------------------------------------------------------------------
 
 
-def enriched_transactions(spark, data_dir, as_of=AS_OF):
+def enriched_transactions(spark, data_dir, as_of=AS_OF, store=None):
     """Each current transaction with client, country risk, document, day offsets and border flags."""
-    return _run(spark, data_dir, as_of).enriched_transactions
+    return _run(spark, data_dir, as_of, store).enriched_transactions
 
 
-def client_aggregates(spark, data_dir, as_of=AS_OF):
+def client_aggregates(spark, data_dir, as_of=AS_OF, store=None):
     """Per-client activity aggregates over current transactions."""
-    return _run(spark, data_dir, as_of).client_aggregates
+    return _run(spark, data_dir, as_of, store).client_aggregates
 
 
-def enriched_clients(spark, data_dir, as_of=AS_OF):
+def enrichment_from_csv(spark, folder, as_of=AS_OF, store=None):
+    """The enriched clients from extracts that source systems deliver as folders of CSV files, ``<folder>/<name>.csv``."""
+    raw = RawTables.load_csv(spark, folder, ["kyc_clients", "kyc_documents", "account_txns", "country_risk"])
+    run = RiskRun(spark, folder, as_of=as_of, store=store, raw=raw)
+    run.enriched_transactions
+    run.client_aggregates
+    return run.enriched_clients
+
+
+def enriched_clients(spark, data_dir, as_of=AS_OF, store=None):
     """Every client with aggregates, country risk, document status and recent counts."""
-    return _run(spark, data_dir, as_of).enriched_clients
+    return _run(spark, data_dir, as_of, store).enriched_clients
 
 
 def windowed_risk_counts(spark, data_dir, as_of=AS_OF):
@@ -238,14 +251,14 @@ def rules_by_scope(spark, data_dir, as_of=AS_OF):
     return run.scoped_rules
 
 
-def client_rule_summary(spark, data_dir, as_of=AS_OF):
+def client_rule_summary(spark, data_dir, as_of=AS_OF, store=None):
     """Rule score and explanation of every enriched client."""
-    return _run(spark, data_dir, as_of).client_rule_summary
+    return _run(spark, data_dir, as_of, store).client_rule_summary
 
 
-def tx_rule_summary(spark, data_dir, as_of=AS_OF):
+def tx_rule_summary(spark, data_dir, as_of=AS_OF, store=None):
     """Rule score and explanation of every enriched transaction."""
-    return _run(spark, data_dir, as_of).tx_rule_summary
+    return _run(spark, data_dir, as_of, store).tx_rule_summary
 
 
 def client_rule_summary_declared(spark, data_dir, as_of=AS_OF):
@@ -319,9 +332,9 @@ def report_preview(spark, data_dir, as_of=AS_OF):
     return _run(spark, data_dir, as_of).client_rule_summary.orderBy("client_id").limit(10)
 
 
-def csv_export_roundtrip(spark, data_dir, as_of=AS_OF):
+def csv_export_roundtrip(spark, data_dir, as_of=AS_OF, store=None):
     """Export the client rule summary as CSV with a header and read it back with its schema."""
-    run = _run(spark, data_dir, as_of)
+    run = _run(spark, data_dir, as_of, store)
     path = run.store.path("client_rule_summary_csv")
     write_csv(run.client_rule_summary, path)
     return read_csv(spark, path, schemas.CLIENT_RULE_SUMMARY)
@@ -362,17 +375,17 @@ def iforest_fit_transactions(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_
     return run.tx_model.to_frame(spark)
 
 
-def client_ml_scores(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
+def client_ml_scores(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED, store=None):
     """Anomaly score, flag, 0-100 risk score and band of every client; saves the models."""
-    run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
+    run = RiskRun(spark, data_dir, as_of=as_of, seed=seed, store=store)
     out = run.client_ml_scores
     run.save_models(("client",))
     return out
 
 
-def tx_ml_scores(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
+def tx_ml_scores(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED, store=None):
     """Anomaly score, flag, risk score, category and reason of every transaction; saves the models."""
-    run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
+    run = RiskRun(spark, data_dir, as_of=as_of, seed=seed, store=store)
     out = run.tx_ml_scores
     run.save_models(("tx",))
     return out
@@ -473,9 +486,9 @@ def approx_tx_anomaly_threshold(spark, data_dir, as_of=AS_OF):
 # ---- reports -----------------------------------------------------------------------------
 
 
-def client_combined_report(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
+def client_combined_report(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED, store=None):
     """Rule and model scores of every client in one report row."""
-    return RiskRun(spark, data_dir, as_of=as_of, seed=seed).client_report
+    return RiskRun(spark, data_dir, as_of=as_of, seed=seed, store=store).client_report
 
 
 def tx_combined_scores(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
@@ -483,9 +496,9 @@ def tx_combined_scores(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
     return RiskRun(spark, data_dir, as_of=as_of, seed=seed).tx_combined
 
 
-def suspicious_transactions(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
+def suspicious_transactions(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED, store=None):
     """Transactions the model flags or any rule scores; records the filter counts."""
-    run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
+    run = RiskRun(spark, data_dir, as_of=as_of, seed=seed, store=store)
     out = run.suspicious
     run.suspicious_counts
     return out
@@ -547,7 +560,13 @@ def verdict_summary_by_country(spark, data_dir, as_of=AS_OF, seed=settings.FORES
 
 
 def full_risk_run(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED, store=None):
-    """Raw tables to both reports, writing every intermediate table; returns the client report."""
+    """Raw tables to both reports, publishing every intermediate table; returns the client report.
+
+    A run that was stopped is taken up again by the next call, if inputs and parameters are the same.
+    """
+    if store is None:
+        inputs = [table_path(data_dir, name) for name in schemas.RAW]
+        store = PublishedTables.of_folder(spark, data_dir).resumed(inputs, as_of, seed)
     run = RiskRun(spark, data_dir, as_of=as_of, seed=seed, store=store)
     run.typed_transactions
     run.typed_clients
@@ -568,5 +587,8 @@ def full_risk_run(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED, store
     run.save_models()
     run.suspicious
     run.suspicious_counts
-    return run.client_report
+    report = run.client_report
+    if isinstance(store, PublishedTables):
+        store.finish()
+    return report
 

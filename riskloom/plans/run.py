@@ -1,9 +1,8 @@
 """One risk run: the raw tables of a data folder taken through every stage for one ``as_of`` date.
 
-Each stage is computed once, written to the run's :class:`TableStore` in the shared folder, and
-read back by the stages after it. Writing cuts lineage, so a lost executor re-runs a stage from
-its written inputs rather than from the raw extracts, and a rerun overwrites every table with
-identical rows.
+Each stage is computed once, published (see :mod:`riskloom.sources.published`), and read back by the
+stages after it. Writing cuts lineage, so a lost executor re-runs a stage from its written inputs
+rather than from the raw extracts, and a rerun replaces every table with identical rows.
 
 Scores are added as columns to the enriched tables themselves (rules are a projection, the
 forest a broadcast lookup), so the reports need no join of large tables.
@@ -23,6 +22,7 @@ from riskloom.operators import calibrate as cal
 from riskloom.operators import enrich, features, iforest, reports, review, rules, typed
 from riskloom.operators.dims import CountryLookup
 from riskloom.sources import schemas
+from riskloom.sources.published import PublishedTables
 from riskloom.sources.tables import RawTables, TableStore
 
 CLIENT_RULE_SUMMARY_COLUMNS = ["client_id", "name", "country", "kyc_status", "total_risk_score", "triggered_rules"]
@@ -65,14 +65,15 @@ class RiskRun:
         store: TableStore | None = None,
         seed: int = settings.FOREST_SEED,
         n_trees: int = settings.FOREST_TREES,
+        raw: RawTables | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.seed = seed
         self.n_trees = n_trees
-        self.raw = RawTables.load(spark, data_dir)
-        self.store = store or TableStore.fresh(spark, "risk-run")
+        self.raw = raw or RawTables.load(spark, data_dir)
+        self.store = store or PublishedTables.of_folder(spark, data_dir)
 
     # ---- typed inputs -------------------------------------------------------------------
     @cached_property
@@ -87,6 +88,14 @@ class RiskRun:
     def typed_clients(self) -> DataFrame:
         return self.store.write(typed.typed_clients(self.raw.kyc_clients, self.countries), "typed_clients")
 
+    def update_client_master(self) -> None:
+        """Replace the extract's clients in the master table and add new ones; others stay as they are."""
+        new = self.typed_clients
+        if self.store.exists("client_master"):
+            old = self.store.read("client_master", new.schema)
+            new = new.unionByName(old.join(new, "client_id", "left_anti"))
+        self.store.write(new, "client_master")
+
     @cached_property
     def typed_documents(self) -> DataFrame:
         return self.store.write(typed.typed_documents(self.raw.kyc_documents), "typed_documents")

@@ -9,10 +9,12 @@ cut long lineages.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.sources import schemas
@@ -28,62 +30,76 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[name]).parquet(table_path(data_dir, name))
 
 
-# Text of a null field in CSV exports.
-NULL_MARKER = "\\N"
+class MissingColumns(ValueError):
+    """A CSV extract lacks columns that its schema names."""
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written with a header line and double-quote quoting."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", NULL_MARKER)
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+# Fields with commas, quotes or line breaks stand in double quotes, with inner quotes doubled. An empty field is
+# null, and a pair of quotes is the empty text.
+CSV_FORMAT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder with a header line.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a folder of CSV files, each with a header line, into the columns of ``schema``.
 
-    Quotes are doubled inside quoted fields; a null is written as ``\\N`` and an empty string as
-    ``""``, so both survive a round trip through :func:`read_csv` (the CSV reader cannot tell an
-    empty unquoted field from ``""``).
+    Columns are found by their name in the header, so extracts may order them differently or hold more. All
+    files of a folder need the same header. A missing folder or column, or a value that does not fit its type,
+    fails the job. Texts may hold line breaks, so a file is read by one task: large extracts need many files.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", NULL_MARKER)
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    header = spark.read.options(**CSV_FORMAT, multiLine=True).csv(path).columns
+    missing = [name for name in schema.fieldNames() if name not in header]
+    if missing:
+        raise MissingColumns(f"{path} lacks {', '.join(missing)}")
+    stored = T.StructType([schema[name] if name in schema.fieldNames() else T.StructField(name, T.StringType()) for name in header])
+    # Spark reads a quoted empty field as the text given here; a fresh random one never occurs in the data.
+    quoted_empty = uuid.uuid4().hex
+    rows = spark.read.schema(stored).options(
+        **CSV_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST", emptyValue=quoted_empty
+    ).csv(path)
+
+    def restored(field: T.StructField):
+        column = F.col(field.name)
+        if field.dataType != T.StringType():
+            return column
+        return F.when(column == quoted_empty, "").otherwise(column).alias(field.name)
+
+    return rows.select(*[restored(field) for field in schema.fields])
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Overwrite a folder of CSV files that :func:`read_csv` reads back unchanged, null and empty texts included."""
+    df.write.mode("overwrite").options(
+        **CSV_FORMAT, emptyValue='""', timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    ).csv(path)
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """The five raw inputs of a risk run, each read with its declared schema."""
+    """The raw inputs of a risk run, each read with its declared schema. Enrichment works without rules."""
 
     kyc_clients: DataFrame
     kyc_documents: DataFrame
     account_txns: DataFrame
     country_risk: DataFrame
-    compliance_rules: DataFrame
+    compliance_rules: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         return cls(**{name: read_raw(spark, data_dir, name) for name in schemas.RAW})
 
+    @classmethod
+    def load_csv(cls, spark: SparkSession, folder: str, names: Iterable[str] = tuple(schemas.RAW)) -> "RawTables":
+        """Read the named extracts from folders of CSV files, ``<folder>/<name>.csv``."""
+        return cls(**{name: read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", schemas.RAW[name]) for name in names})
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables: the session's checkpoint folder.
