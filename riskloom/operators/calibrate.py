@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import round2
-from riskloom.operators.quantiles import exact_quantile
+from riskloom.operators.quantiles import counted_quantile, exact_quantile
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,14 @@ class Calibration:
         # min and max of (raw - q) equal (min raw - q) and (max raw - q): rounded subtraction is monotone.
         return cls(q, row["lo"] - q, row["hi"] - q)
 
+    @classmethod
+    def of_counts(cls, counts: dict[float, int], contamination: float) -> "Calibration":
+        """The same constants for a batch with few different scores, known with their counts."""
+        if not counts:
+            return cls(0.0, None, None)
+        q = counted_quantile(counts, contamination)
+        return cls(q, min(counts) - q, max(counts) - q)
+
     def score(self, raw: str) -> Column:
         return F.col(raw) - F.lit(self.threshold)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +83,19 @@ class ScalerStats:
         sds = tuple(float(row[f"s_{f}"] or 0.0) for f in features)
         return cls(tuple(features), means, sds)
 
+    @classmethod
+    def of_counts(cls, features: list[str], vectors: np.ndarray, counts: np.ndarray) -> "ScalerStats":
+        """The same numbers for a batch known by its distinct vectors and their counts."""
+        weights = counts / max(1, counts.sum())
+        means = weights @ vectors
+        sds = np.sqrt(weights @ (vectors - means) ** 2)
+        return cls(tuple(features), tuple(means.tolist()), tuple(sds.tolist()))
+
+    def scaled(self, vectors: np.ndarray) -> np.ndarray:
+        """What :meth:`columns` computes, for vectors on the driver."""
+        sds = np.array(self.sds)
+        return np.where(sds == 0, 0.0, (vectors - np.array(self.means)) / np.where(sds == 0, 1.0, sds))
+
     def to_frame(self, spark) -> DataFrame:
         rows = [(f, m, s) for f, m, s in zip(self.features, self.means, self.sds)]
         return spark.createDataFrame(rows, "feature string, mean double, sd double")

@@ -8,11 +8,14 @@
    UDF scores rows with a traversal vectorized over rows and trees.
 
 A tree's rows are ordered by id before fitting, so the model does not depend on partitioning.
+
+Where features have so few values that the driver knows all vectors with their counts, trees draw from the counts.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import sys
 from dataclasses import dataclass
 
@@ -29,9 +32,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EULER_GAMMA = 0.5772156649
 
-# Most distinct feature vectors scored once and joined back by broadcast.
-MAX_DISTINCT_VECTORS = 200_000
-
 NODE_SCHEMA = T.StructType(
     [
         T.StructField("tree_id", T.IntegerType()),
@@ -209,25 +209,31 @@ def fit_forest(
     return ForestModel(tuple(features), psi, n_trees, nodes)
 
 
-def score_forest(df: DataFrame, model: ForestModel, out: str = "raw_score") -> DataFrame:
-    """Add the raw anomaly score of every row.
+def fit_counted(
+    features: list[str], vectors: np.ndarray, counts: list[int], n_trees: int = 150, max_samples: int = 256, seed: int = 42
+) -> ForestModel:
+    """Fit an isolation forest on a table known by its few distinct vectors and their counts.
 
-    When the feature vectors take few distinct values (binary flags, small counts), each
-    distinct vector is scored once and joined back by broadcast; otherwise rows are scored
-    in Arrow batches. Equal feature rows always get equal scores.
+    Each tree draws row numbers of the whole table, without replacement; the table itself is not read.
     """
-    spark = df.sparkSession
-    feats = list(model.features)
-    arrays_b = spark.sparkContext.broadcast(model.arrays())
+    n = sum(counts)
+    psi = max(1, min(max_samples, n))
+    ends, nodes = np.cumsum(counts), []
+    for tree_id in range(n_trees if n else 0):
+        rows = sorted(random.Random(f"{seed} {tree_id}").sample(range(n), psi))
+        picked = vectors[np.searchsorted(ends, rows, side="right")]
+        grown = grow_tree(picked, np.random.default_rng([seed, tree_id]), math.ceil(math.log2(psi)))
+        nodes += [(tree_id, *node) for node in grown]
+    return ForestModel(tuple(features), psi, n_trees, pd.DataFrame(nodes, columns=[f.name for f in NODE_SCHEMA]))
+
+
+def score_forest(df: DataFrame, model: ForestModel, out: str = "raw_score") -> DataFrame:
+    """Add the raw anomaly score of every row, computed in Arrow batches. Equal feature rows get equal scores."""
+    arrays_b = df.sparkSession.sparkContext.broadcast(model.arrays())
 
     @F.pandas_udf(T.DoubleType())
     def forest_udf(*cols: pd.Series) -> pd.Series:
         x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
         return pd.Series(raw_scores(arrays_b.value, x))
 
-    vectors = df.select(*feats).distinct()
-    n_vectors = vectors.limit(MAX_DISTINCT_VECTORS + 1).count()
-    if n_vectors <= MAX_DISTINCT_VECTORS:
-        scored = vectors.withColumn(out, forest_udf(*[F.col(f) for f in feats]))
-        return df.join(F.broadcast(scored), feats, "left").select(*df.columns, out)
-    return df.withColumn(out, forest_udf(*[F.col(f) for f in feats]))
+    return df.withColumn(out, forest_udf(*[F.col(f) for f in model.features]))

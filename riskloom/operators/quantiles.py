@@ -4,77 +4,56 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most distinct values that may be collected to pick an exact quantile.
-MAX_COLLECTED_VALUES = 2_000_000
 
-
-def _value_counts(df: DataFrame, col: str) -> DataFrame:
-    return df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _pick(sorted_counts: list[tuple[float, int]], offset: int, ranks: list[int]) -> dict[int, float]:
-    """Values at 0-based ``ranks`` given (value, count) pairs that start at rank ``offset``."""
-    out: dict[int, float] = {}
-    pos = offset
-    want = sorted(set(ranks))
-    i = 0
-    for value, n in sorted_counts:
-        while i < len(want) and want[i] < pos + n:
-            out[want[i]] = value
-            i += 1
-        pos += n
-        if i == len(want):
-            break
-    return out
+def interpolated(at: dict[int, float], position: float) -> float:
+    """Value at a fractional rank, given the values at the two ranks around it."""
+    low = math.floor(position)
+    high = math.ceil(position)
+    return at[low] + (at[high] - at[low]) * (position - low)
 
 
 def exact_quantile(df: DataFrame, col: str, p: float) -> tuple[float | None, int]:
-    """The ``p`` quantile of a column, interpolated linearly at position ``p * (n - 1)``.
+    """The ``p`` quantile of a column, interpolated linearly at position ``p * (n - 1)``, and the number of values.
 
-    Returns ``(quantile, n)``. The column is first reduced to (value, count) pairs with a
-    partial aggregate. When few enough distinct values exist they are collected directly;
-    otherwise an approximate quantile brackets the two needed ranks, the rows below the
-    bracket are counted, and only the distinct values inside it are collected. The
-    collected set is bounded either way.
+    Distinct values with their counts are dealt over partitions by range. One sum for each partition tells which
+    of them hold the two ranks around the position, and only those are searched. Nulls are left out; without
+    values the quantile is null.
     """
-    counts = _value_counts(df, col).cache()
-    try:
-        stats = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d")).first()
-        n = int(stats["n"] or 0)
-        if n == 0:
-            return None, 0
-        pos = p * (n - 1)
-        lo_rank = math.floor(pos)
-        hi_rank = min(lo_rank + 1, n - 1)
-        frac = pos - lo_rank
-        if stats["d"] <= MAX_COLLECTED_VALUES:
-            pairs = [(r[0], r[1]) for r in counts.orderBy(col).collect()]
-            got = _pick(pairs, 0, [lo_rank, hi_rank])
-        else:
-            got = _bracketed(df, counts, col, n, p, [lo_rank, hi_rank])
-        lo_v, hi_v = got[lo_rank], got[hi_rank]
-        return lo_v + (hi_v - lo_v) * frac, n
-    finally:
-        counts.unpersist()
-
-
-def _bracketed(df: DataFrame, counts: DataFrame, col: str, n: int, p: float, ranks: list[int]) -> dict[int, float]:
-    width = 1e-3
-    while True:
-        accuracy = int(10 / width)
-        lo_p, hi_p = max(0.0, p - width), min(1.0, p + width)
-        lo_v, hi_v = df.agg(F.percentile_approx(col, [lo_p, hi_p], accuracy)).first()[0]
-        below = counts.filter(F.col(col) < F.lit(lo_v)).agg(F.sum("n")).first()[0] or 0
-        band = counts.filter((F.col(col) >= F.lit(lo_v)) & (F.col(col) <= F.lit(hi_v)))
-        if band.count() <= MAX_COLLECTED_VALUES:
-            pairs = [(r[0], r[1]) for r in band.orderBy(col).collect()]
-            got = _pick(pairs, int(below), ranks)
-            if len(got) == len(set(ranks)):
-                return got
-        width /= 10
+    counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    sizes = sorted((r["part"], r["n"]) for r in ranged.groupBy("part").agg(F.sum("n").alias("n")).collect())
+    total = sum(n for _, n in sizes)
+    if not total:
+        return None, 0
+    position = p * (total - 1)
+    wanted, start, places = {math.floor(position), math.ceil(position)}, 0, []
+    for part, n in sizes:
+        places += [(part, rank - start, rank) for rank in wanted if start <= rank < start + n]
+        start += n
+    end = F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    holds = F.lit(False)
+    for part, rank_in_part, _ in places:
+        holds |= (F.col("part") == part) & (F.col("end") > rank_in_part) & (F.col("end") - F.col("n") <= rank_in_part)
+    searched = ranged.filter(F.col("part").isin([part for part, _, _ in places])).withColumn("end", end)
+    found = searched.filter(holds).collect()
+    at = {
+        rank: next(r["value"] for r in found if r["part"] == part and r["end"] - r["n"] <= rank_in_part < r["end"])
+        for part, rank_in_part, rank in places
+    }
+    return interpolated(at, position), total
+
+
+def counted_quantile(counts: dict[float, int], p: float) -> float:
+    """The same quantile of values that are few and known with their counts."""
+    position = p * (sum(counts.values()) - 1)
+    at, start = {}, 0
+    for value, n in sorted(counts.items()):
+        at |= {rank: value for rank in (math.floor(position), math.ceil(position)) if start <= rank < start + n}
+        start += n
+    return interpolated(at, position)
 
 
 def approx_quantile(df: DataFrame, col: str, p: float, rank_error: float = 0.01) -> float:

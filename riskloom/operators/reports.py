@@ -57,16 +57,6 @@ def client_report(scored: DataFrame) -> DataFrame:
     )
 
 
-def join_client_report(ml_scores: DataFrame, enriched: DataFrame, rule_summary: DataFrame) -> DataFrame:
-    """Client report from separately stored score tables (left joins keep every scored client)."""
-    rs = rule_summary.select("client_id", "total_risk_score", "triggered_rules")
-    base = ml_scores.select("client_id", "ml_anomaly_score", "ml_anomaly_flag", "ml_risk_score", "ml_risk_category")
-    joined = base.join(enriched.select("client_id", "name", "country", "kyc_status"), "client_id", "left").join(
-        rs, "client_id", "left"
-    )
-    return client_report(joined)
-
-
 def tx_report(scored: DataFrame) -> DataFrame:
     """Transaction scores before filtering, from a frame carrying rule and model columns."""
     return scored.select(

@@ -160,8 +160,13 @@ def client_verdicts(
     )
 
 
-def flat_votes(df: DataFrame, ml_score: str, rule_score: str) -> DataFrame:
+def cast_votes(verdicts: DataFrame) -> DataFrame:
     """One audit row per counted vote: (client_id, vote_order, agent_id, decision, confidence, reasoning)."""
-    return df.select("client_id", F.posexplode(votes(F.col(ml_score), F.col(rule_score))).alias("vote_order", "v")).select(
+    return verdicts.select("client_id", F.posexplode("agent_decisions").alias("vote_order", "v")).select(
         "client_id", F.col("vote_order").cast("int"), "v.*"
     )
+
+
+def flat_votes(df: DataFrame, ml_score: str, rule_score: str) -> DataFrame:
+    """The audit rows of votes that belong to no stored verdict."""
+    return cast_votes(df.select("client_id", votes(F.col(ml_score), F.col(rule_score)).alias("agent_decisions")))

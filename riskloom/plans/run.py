@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,9 +198,16 @@ class RiskRun:
     def tx_features(self) -> DataFrame:
         return features.tx_features(self.enriched_transactions)
 
+    @cached_property
+    def tx_vectors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of the binary flags that occur, at most sixteen, and how many transactions have each."""
+        flags = features.TX_FEATURES
+        rows = self.tx_features.groupBy(*flags).count().orderBy(*flags).collect()
+        return np.array([r[:-1] for r in rows], float).reshape(-1, len(flags)), np.array([r[-1] for r in rows], int)
+
     @cached_property
     def tx_scaler(self) -> features.ScalerStats:
-        return features.ScalerStats.fit(self.tx_features, features.TX_FEATURES)
+        return features.ScalerStats.of_counts(features.TX_FEATURES, *self.tx_vectors)
 
     @cached_property
     def tx_scaled(self) -> DataFrame:
@@ -214,9 +222,10 @@ class RiskRun:
 
     @cached_property
     def tx_model(self) -> iforest.ForestModel:
-        z = self.tx_scaled
-        return iforest.fit_forest(
-            z, "transaction_id", [c for c in z.columns if c.startswith("z_")], self.n_trees, settings.FOREST_MAX_SAMPLES, self.seed
+        vectors, counts = self.tx_vectors
+        names = [f"z_{name}" for name in features.TX_FEATURES]
+        return iforest.fit_counted(
+            names, self.tx_scaler.scaled(vectors), counts.tolist(), self.n_trees, settings.FOREST_MAX_SAMPLES, self.seed
         )
 
     @cached_property
@@ -241,20 +250,26 @@ class RiskRun:
         return self.store.write(self.client_calibrated.select(*CLIENT_ML_COLUMNS), "client_ml_scores")
 
     @cached_property
-    def tx_scored(self) -> DataFrame:
-        """Enriched transactions with rule score, flags, z-scores and the raw forest score."""
-        df = self.enriched_transactions.withColumns(features.tx_feature_columns())
-        df = df.select("*", *self.tx_scaler.columns())
-        df = rules.score(df, self.tx_rules, "transaction_risk_score")
-        return self.store.write(iforest.score_forest(df, self.tx_model, "raw_score"), "tx_scored")
+    def tx_vector_scores(self) -> list[float]:
+        """The forest's raw score of each of ``tx_vectors``."""
+        vectors, _ = self.tx_vectors
+        return iforest.raw_scores(self.tx_model.arrays(), self.tx_scaler.scaled(vectors)).tolist() if len(vectors) else []
 
     @cached_property
     def tx_calibration(self) -> cal.Calibration:
-        return cal.Calibration.fit(self.tx_scored, "raw_score", settings.TX_CONTAMINATION)
+        counts: dict[float, int] = {}
+        for score, n in zip(self.tx_vector_scores, self.tx_vectors[1].tolist()):
+            counts[score] = counts.get(score, 0) + n
+        return cal.Calibration.of_counts(counts, settings.TX_CONTAMINATION)
 
     @cached_property
     def tx_calibrated(self) -> DataFrame:
-        df, _ = cal.calibrate(self.tx_scored, "raw_score", settings.TX_CONTAMINATION, self.tx_calibration)
+        """Enriched transactions with rule score, flags and model score, which is looked up by the flags."""
+        rows = [(*map(int, vector), score) for vector, score in zip(self.tx_vectors[0], self.tx_vector_scores)]
+        scores = self.spark.createDataFrame(rows, ", ".join(f"{name} int" for name in features.TX_FEATURES) + ", raw_score double")
+        df = self.enriched_transactions.withColumns(features.tx_feature_columns())
+        df = rules.score(df, self.tx_rules, "transaction_risk_score").join(F.broadcast(scores), features.TX_FEATURES, "left")
+        df, _ = cal.calibrate(df, "raw_score", settings.TX_CONTAMINATION, self.tx_calibration)
         return df.withColumn("ml_risk_category", cal.tx_risk_category(F.col("ml_anomaly_flag"))).withColumn(
             "reason", cal.tx_anomaly_reason()
         )
@@ -310,5 +325,4 @@ class RiskRun:
 
     @cached_property
     def vote_audit(self) -> DataFrame:
-        df = review.flat_votes(self.review_input, "ml_risk_score", "risk_score_from_business_rules")
-        return self.store.write(df, "client_votes")
+        return self.store.write(review.cast_votes(self.verdicts), "client_votes")

@@ -91,3 +91,13 @@ def test_small_batches(spark):
     m2 = iforest.fit_forest(const, "id", ["f"], n_trees=5, max_samples=256, seed=42)
     vals = {r.raw for r in iforest.score_forest(const, m2, "raw").collect()}
     assert len(vals) == 1
+
+
+def test_forest_of_counts_draws_from_all_rows(spark):
+    vectors = np.array([[0.0, 0.0], [1.0, 0.0], [1.0, 1.0]])
+    counts = [2_000_000_000_000, 900_000_000_000, 30_000_000_000]
+    model = iforest.fit_counted(["a", "b"], vectors, counts, n_trees=40, seed=7)
+    assert model.psi == 256
+    common, second, rare = iforest.raw_scores(model.arrays(), vectors)
+    assert rare < second < common
+    assert len(iforest.fit_counted(["a"], np.empty((0, 1)), []).nodes) == 0

@@ -130,3 +130,25 @@ def test_full_run_matches_standalone(spark):
     full = jobs.full_risk_run(spark, folder)
     alone = jobs.client_combined_report(spark, folder)
     assert_same_rows(full.collect(), alone.collect(), full.columns, ["client_id"])
+
+
+@pytest.mark.parametrize("name", ["client_scaled_features", "tx_scaled_features"])
+def test_scaled_features_have_mean_zero_and_deviation_one(spark, name):
+    scaled = getattr(jobs, name)(spark, data_dir("sf0.01"))
+    for column in scaled.columns[1:]:
+        mean, deviation = scaled.agg(F.avg(column), F.stddev_pop(column)).first()
+        assert abs(mean) < 1e-9 and (abs(deviation - 1) < 1e-9 or deviation == 0)
+
+
+def test_reason_names_the_set_flags_in_order(run):
+    flags = ["large_tx_flag", "dest_high_risk", "cross_border_to_high_risk", "very_large_withdrawal_flag"]
+    rows = run.tx_features.join(run.tx_ml_scores, "transaction_id").join(run.tx_combined.select("transaction_id", F.col("reason").alias("shown")), "transaction_id")
+    for r in rows.select(*flags, "ml_anomaly_flag", "reason", "shown").distinct().collect():
+        expected = "None" if r.ml_anomaly_flag == 1 else ", ".join(f for f in flags if r[f])
+        assert r.reason == expected
+        assert r.shown == (None if expected in ("", "None") else expected)
+
+
+def test_vote_audit_holds_the_votes_of_the_verdicts(run):
+    votes = {(r.client_id, r.vote_order): r.reasoning for r in run.vote_audit.collect()}
+    assert votes == {(v.client_id, i): d.reasoning for v in run.verdicts.collect() for i, d in enumerate(v.agent_decisions)}

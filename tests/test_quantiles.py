@@ -1,5 +1,7 @@
 """Exact and approximate quantiles against numpy on values built here."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -7,17 +9,19 @@ from riskloom.operators import quantiles
 
 
 @pytest.mark.parametrize("p", [0.0, 0.2, 0.3, 0.5, 1.0])
-def test_exact_quantile_both_paths(spark, monkeypatch, p):
+def test_exact_quantile_equals_numpy(spark, p):
     rng = np.random.default_rng(11)
-    values = np.round(rng.normal(0, 1, 4000), 3).tolist() + [5.0] * 300 + [None] * 7
-    df = spark.createDataFrame([(v,) for v in values], "s double")
-    expected = float(np.quantile(np.array([v for v in values if v is not None]), p))
-    direct, n = quantiles.exact_quantile(df, "s", p)
-    assert n == 4300
-    assert direct == pytest.approx(expected, abs=1e-12)
-    monkeypatch.setattr(quantiles, "MAX_COLLECTED_VALUES", 200)
-    bracketed, _ = quantiles.exact_quantile(df, "s", p)
-    assert bracketed == pytest.approx(expected, abs=1e-12)
+    values = np.round(rng.normal(0, 1, 4000), 3).tolist() + [5.0] * 300
+    df = spark.createDataFrame([(v,) for v in [*values, *[None] * 7]], "s double")
+    expected = pytest.approx(float(np.quantile(values, p)), abs=1e-12)
+    assert quantiles.exact_quantile(df, "s", p) == (expected, 4300)
+    assert quantiles.counted_quantile(Counter(values), p) == expected
+
+
+def test_exact_quantile_of_few_values(spark):
+    df = spark.createDataFrame([(None,), (2.5,)], "s double")
+    assert quantiles.exact_quantile(df, "s", 0.3) == (2.5, 1)
+    assert quantiles.exact_quantile(df.filter("s IS NULL"), "s", 0.3) == (None, 0)
 
 
 def test_approx_quantile_rank_bound(spark):
