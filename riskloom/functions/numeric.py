@@ -30,15 +30,18 @@ def large_part(x: Column) -> Column:
     return F.when(F.abs(x) >= EXACT_LIMIT, x).otherwise(0.0)
 
 
-def exact_sum(c: Column | str) -> Column:
+def exact_sum(c: Column | str, times: Column | None = None) -> Column:
     """Sum of a double column, exact for all amounts below ``EXACT_LIMIT``, returned as a double.
 
     A double sum depends on the order in which partitions combine; the decimal sum does not,
     so totals are the same on any cluster layout. Amounts parsed from text convert to the
     decimal exactly (the cast goes through the shortest text of the double). Larger amounts are
-    added as doubles, so that none can overflow the decimal type.
+    added as doubles, so that none can overflow the decimal type. ``times`` says how often each value counts.
     """
     x = F.col(c) if isinstance(c, str) else c
+    if times is not None:
+        part = exact_part(x).cast("decimal(26,10)") * times.cast("decimal(10,0)")
+        return F.sum(part).cast("double") + F.sum(large_part(x) * times)
     return F.sum(exact_part(x)).cast("double") + F.sum(large_part(x))
 
 
@@ -47,6 +50,27 @@ def exact_avg(c: Column | str) -> Column:
     return exact_sum(c) / F.count(c)
 
 
+# Amounts below this size are squared as decimals.
+EXACT_SQUARE_LIMIT = 1e9
+
+
+def exact_stddev(c: Column | str, times: Column | None = None) -> Column:
+    """Sample standard deviation that does not depend on row order, null with fewer than two values.
+
+    It comes from exact sums of the values and their squares, taken to four decimals. ``times`` says how often
+    each value counts. Groups whose values are too large for that are computed in doubles.
+    """
+    x = F.col(c) if isinstance(c, str) else c
+    weight = (F.lit(1) if times is None else times).cast("decimal(10,0)")
+    small = F.when(F.abs(x) < EXACT_SQUARE_LIMIT, x).cast("decimal(13,4)")
+    n = F.sum(F.when(x.isNotNull(), weight))
+    total, squares = F.try_sum(small * weight), F.try_sum(small * small * weight)
+    exact = (F.try_multiply(squares, n) - F.try_multiply(total, total)).cast("double")
+    rough = F.sum(x * x * weight.cast("double")) * n.cast("double") - F.pow(F.sum(x * weight.cast("double")), 2)
+    spread = F.coalesce(F.when(F.max(F.abs(x)) < EXACT_SQUARE_LIMIT, exact), rough)
+    return F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (n * (n - 1)).cast("double")))
+
+
 def flag(pred: Column) -> Column:
     """1 when a predicate is true, 0 when it is false or null."""
     return F.when(pred, F.lit(1)).otherwise(F.lit(0))

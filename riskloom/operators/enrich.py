@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom import settings
 from riskloom.functions.dates import days_until
 from riskloom.functions.joins import salted_left_join
-from riskloom.functions.numeric import exact_avg, exact_sum, round2
+from riskloom.functions.numeric import exact_avg, exact_stddev, exact_sum, round2
 from riskloom.operators.dims import CountryLookup
 
 ENRICHED_TRANSACTION_COLUMNS = [
@@ -125,7 +125,7 @@ def client_activity(facts: DataFrame) -> DataFrame:
             round2(exact_avg(amt)).alias("avg_amount"),
             round2(F.max(amt)).alias("max_amount"),
             round2(F.min(amt)).alias("min_amount"),
-            round2(F.stddev_samp(amt)).alias("amount_std"),
+            round2(exact_stddev(amt)).alias("amount_std"),
             F.sum("is_cross_border").cast("long").alias("cross_border_count"),
             F.sum("cross_border_to_high_risk").cast("long").alias("high_risk_cross_border_count"),
             F.count_if(failed).alias("failed_transaction_count"),

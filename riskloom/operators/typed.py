@@ -66,11 +66,14 @@ def typed_transactions(account_txns: DataFrame, countries: CountryLookup) -> Dat
 RISK_COLUMNS = ["origin_risk_level", "origin_aml_score", "destination_risk_level", "destination_aml_score"]
 
 
-def type_transactions(current: DataFrame, countries: CountryLookup, with_risk: bool = False) -> DataFrame:
+def type_transactions(
+    current: DataFrame, countries: CountryLookup, with_risk: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Type rows that are already one current version per transaction (no shuffle).
 
     With ``with_risk`` the same two country lookups also return both countries' risk level and
-    AML score, which :func:`riskloom.operators.enrich.transaction_facts` then reuses.
+    AML score, which :func:`riskloom.operators.enrich.transaction_facts` then reuses. ``keep`` names
+    more columns to carry along.
     """
     typed = current.select(
         "transaction_id",
@@ -82,6 +85,7 @@ def type_transactions(current: DataFrame, countries: CountryLookup, with_risk: b
         F.col("origin_country").alias("__origin_raw"),
         F.col("destination_country").alias("__dest_raw"),
         "ingested_at",
+        *keep,
     )
     typed = countries.attach(
         typed,
@@ -97,7 +101,7 @@ def type_transactions(current: DataFrame, countries: CountryLookup, with_risk: b
         risk_level="destination_risk_level" if with_risk else None,
         aml_score="destination_aml_score" if with_risk else None,
     )
-    return typed.select(*TYPED_TRANSACTION_COLUMNS, *(RISK_COLUMNS if with_risk else []))
+    return typed.select(*TYPED_TRANSACTION_COLUMNS, *(RISK_COLUMNS if with_risk else []), *keep)
 
 
 CLIENT_COLUMNS = [

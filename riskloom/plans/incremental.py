@@ -1,32 +1,38 @@
 """Arrival-day batch jobs: the feed merged day by day into stored state, restartable.
 
-Batches are the feed rows of one UTC arrival day, applied in date order. Transaction versions
-are kept as per-day deltas (:class:`~riskloom.streaming.state.BatchDeltas`) merged on read, so
-a day costs a write of that day's rows only; a restart skips the days already written and a
-re-applied day overwrites its own delta with identical rows.
+Batches are the feed rows of one UTC arrival day. However many days are waiting, one pass over their rows
+applies them all. Each day's results are a folder of their own (:class:`~riskloom.streaming.state.BatchDeltas`),
+so a restart skips the days already written, and a day that was only half written is written again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom import settings
+from riskloom.functions.numeric import exact_stddev, exact_sum, flag, round2
 from riskloom.operators import enrich
 from riskloom.operators.dims import CountryLookup
 from riskloom.operators.typed import type_transactions
+from riskloom.sources.published import PublishedTables
 from riskloom.sources.tables import TableStore, read_raw
 from riskloom.streaming import feed
-from riskloom.streaming.state import BatchDeltas, UpsertLog
+from riskloom.streaming.state import BatchDeltas
 
 
 def _store(spark: SparkSession, root: str | None, label: str) -> str:
     return root or TableStore.fresh(spark, label).root
 
 
+def _waiting_days(raw: DataFrame, versions: BatchDeltas, max_batches: int | None) -> list[dt.date]:
+    done = versions.applied()
+    return [day for day in feed.arrival_days(raw) if day.isoformat() not in done][:max_batches]
+
+
 def current_versions(deltas: BatchDeltas) -> DataFrame:
     """The current-state table: all deltas merged (latest version, version count, first arrival)."""
     return feed.merge_versions(deltas.spark.createDataFrame([], feed.CURRENT_SCHEMA), deltas.all())
@@ -42,26 +48,70 @@ def upsert_transaction_versions(
     folder by default); ``max_batches`` stops early, as a scheduler's time budget would.
     """
     raw = read_raw(spark, data_dir, "account_txns")
-    deltas = BatchDeltas(spark, f"{_store(spark, root, 'tx-versions')}/versions", feed.CURRENT_SCHEMA)
-    done = deltas.applied()
-    applied = 0
-    for day in feed.arrival_days(raw):
-        batch = day.isoformat()
-        if batch in done:
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        deltas.write(feed.batch_versions(feed.arrival_day_rows(raw, day)), batch)
-        applied += 1
-    return current_versions(deltas)
-
-
-def touched_client_aggregates(current: DataFrame, touched: DataFrame, countries: CountryLookup, as_of: dt.date) -> DataFrame:
-    """Fresh aggregates of the touched clients, with a deletion flag for clients left empty."""
-    rows = current.join(touched, "client_id", "left_semi")
-    facts = enrich.transaction_facts(type_transactions(rows, countries, with_risk=True), countries, as_of)
-    agg = enrich.client_aggregates(enrich.client_activity(facts))
-    return touched.join(agg, "client_id", "left").withColumn("__deleted", F.col("total_transactions").isNull())
+    versions = BatchDeltas(spark, f"{_store(spark, root, 'tx-versions')}/versions", feed.CURRENT_SCHEMA)
+    days = _waiting_days(raw, versions, max_batches)
+    if days:
+        versions.write_batches(feed.batch_versions(feed.arrival_rows(raw, days), ("batch",)))
+    return current_versions(versions)
+
+
+def signed_versions(waiting: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the versions of waiting days change: each is added (``sign`` 1), and the one it replaces taken back (-1).
+
+    Both tables have one version per transaction and ``batch``. Of ``stored``, the versions of earlier days, only
+    those of transactions that arrive again leave the scan.
+    """
+    again = stored.join(waiting.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    versions = waiting.withColumn("waits", F.lit(True)).unionByName(again.withColumn("waits", F.lit(False)))
+    version = F.struct(*[c for c in waiting.columns if c != "batch"])
+    before = F.lag(version).over(Window.partitionBy("transaction_id").orderBy("batch"))
+    changes = F.array(F.struct(F.lit(1).alias("sign"), version.alias("row")), F.struct(F.lit(-1).alias("sign"), before.alias("row")))
+    changed = versions.select("batch", "waits", changes.alias("changes")).filter("waits").select("batch", F.explode("changes").alias("change"))
+    return changed.filter("change.row IS NOT NULL").select("batch", "change.sign", "change.row.*")
+
+
+# What each arrival day changed: for a client and an amount, what was added less what was taken back.
+LEDGER_COUNTS = ["n", "cross_border_count", "high_risk_cross_border_count", "failed_transaction_count"]
+LEDGER = T.StructType(
+    [T.StructField("client_id", T.LongType()), T.StructField("amount", T.DoubleType())]
+    + [T.StructField(name, T.LongType()) for name in LEDGER_COUNTS]
+)
+
+
+def ledger_entries(changes: DataFrame, countries: CountryLookup, as_of: dt.date) -> DataFrame:
+    """Signed versions added up by batch, client and amount."""
+    typed = type_transactions(changes, countries, with_risk=True, keep=("batch", "sign"))
+    facts = enrich.transaction_facts(typed, countries, as_of).filter("client_id IS NOT NULL")
+    counted = {
+        "n": F.lit(1),
+        "cross_border_count": F.col("is_cross_border"),
+        "high_risk_cross_border_count": F.col("cross_border_to_high_risk"),
+        "failed_transaction_count": flag(F.col("status") == "Failed"),
+    }
+    return facts.groupBy("batch", "client_id", F.col("transaction_amount").alias("amount")).agg(
+        *[F.sum(F.col("sign") * counted[name]).alias(name) for name in LEDGER_COUNTS]
+    )
+
+
+def aggregates_of(ledger: DataFrame) -> DataFrame:
+    """The client aggregates that a ledger amounts to.
+
+    Amounts that no current transaction has any more cancel out first, so the largest and smallest need no look
+    at the transactions either.
+    """
+    left = ledger.groupBy("client_id", "amount").agg(*[F.sum(name).alias(name) for name in LEDGER_COUNTS]).filter("n > 0")
+    n = F.col("n")
+    total = exact_sum("amount", n)
+    measures = {
+        "total_transactions": F.sum("n"),
+        "total_amount": round2(F.coalesce(total, F.lit(0.0))),
+        "avg_amount": round2(total / F.sum(F.when(F.col("amount").isNotNull(), n))),
+        "max_amount": round2(F.max("amount")),
+        "min_amount": round2(F.min("amount")),
+        "amount_std": round2(exact_stddev("amount", n)),
+        **{name: F.sum(name) for name in LEDGER_COUNTS[1:]},
+    }
+    return left.groupBy("client_id").agg(*[measures[name].alias(name) for name in enrich.AGGREGATE_COLUMNS])
 
 
 def incremental_client_aggregates(
@@ -73,43 +123,18 @@ def incremental_client_aggregates(
 ) -> DataFrame:
     """Client aggregates maintained day by day; after the last day they equal the batch table.
 
-    Per day: the day's delta is written; the clients it touches are those of its versions and
-    of the stored versions they replace; their aggregates are recomputed from the current
-    versions, and upserted into the stored
-    aggregate table, a change log ordered by day whose latest row per client is the current one.
-    Each day writes only its own versions and its touched clients. A day counts as done once
-    both tables hold it, so a stop between the two writes redoes the (idempotent) day.
+    The state is a ledger: each day adds what its transactions contribute to their clients and takes back what
+    the versions they replace had contributed. The aggregates are its sums and are published next to it. A day
+    counts as done once its versions are written, which happens after its ledger entries.
     """
     raw = read_raw(spark, data_dir, "account_txns")
     countries = CountryLookup.build(read_raw(spark, data_dir, "country_risk"))
     base = _store(spark, root, "client-aggregates")
-    deltas = BatchDeltas(spark, f"{base}/versions", feed.CURRENT_SCHEMA)
-    empty = spark.createDataFrame([], feed.CURRENT_SCHEMA)
-    schema = enrich.client_aggregates(
-        enrich.client_activity(enrich.transaction_facts(type_transactions(empty, countries, with_risk=True), countries, as_of))
-    ).schema
-    order = T.StructField("__day", T.StringType())
-    aggregates = UpsertLog(spark, f"{base}/aggregates", T.StructType(list(schema.fields) + [order]), "client_id", "__day")
-    done_versions, done_aggs = deltas.applied(), aggregates.applied()
-    applied = 0
-    for day in feed.arrival_days(raw):
-        batch = day.isoformat()
-        if batch in done_versions and batch in done_aggs:
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        incoming = deltas.write(feed.batch_versions(feed.arrival_day_rows(raw, day)), batch)
-        if batch not in done_aggs:
-            prior = deltas.all().filter(F.col("batch") != F.lit(batch)).drop("batch")
-            replaced = prior.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
-            touched = (
-                incoming.select("client_id")
-                .unionByName(replaced.select("client_id"))
-                .filter(F.col("client_id").isNotNull())
-                .distinct()
-            )
-            merged = feed.merge_versions(empty, prior.unionByName(incoming))
-            fresh = touched_client_aggregates(merged, touched, countries, as_of).withColumn("__day", F.lit(batch))
-            aggregates.write(fresh, batch, deleted="__deleted")
-        applied += 1
-    return aggregates.current().select(*schema.fieldNames())
+    versions = BatchDeltas(spark, f"{base}/versions", feed.CURRENT_SCHEMA)
+    ledger = BatchDeltas(spark, f"{base}/ledger", LEDGER)
+    days = _waiting_days(raw, versions, max_batches)
+    if days:
+        waiting = feed.batch_versions(feed.arrival_rows(raw, days), ("batch",))
+        ledger.write_batches(ledger_entries(signed_versions(waiting, versions.all()), countries, as_of))
+        versions.write_batches(waiting)
+    return PublishedTables(spark, base).write(aggregates_of(ledger.all()), "client_aggregates")

@@ -2,10 +2,12 @@
 
 import os
 import shutil
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.functions.numeric import exact_stddev
 from riskloom.operators.rules import RuleConditionError
 from riskloom.plans import jobs
 from tests.conftest import data_dir
@@ -46,3 +48,13 @@ def test_rule_with_unknown_column_fails(spark, tmp_path, rule):
     catalog.withColumn("rule_condition", condition).write.parquet(str(tmp_path / "compliance_rules.parquet"))
     with pytest.raises(RuleConditionError):
         jobs.client_rule_summary(spark, str(tmp_path)).count()
+
+
+@pytest.mark.parametrize("values", [[1.5], [2500.37] * 5, [0.1, 0.2, 0.4], [50000.01, 50000.02, 50000.02], [3e12, 4e12, None], [None], [1e-5, 9e8]])
+def test_deviation_is_exact_and_counts_repeats(spark, values):
+    rows = spark.createDataFrame([(v, 1 + i % 2) for i, v in enumerate(values)], "x double, n long")
+    present = [v for v in values if v is not None]
+    repeated = [v for i, v in enumerate(values) if v is not None for _ in range(1 + i % 2)]
+    got = rows.agg(exact_stddev("x"), exact_stddev("x", F.col("n"))).first()
+    for found, expected in zip(got, (present, repeated)):
+        assert found == (pytest.approx(statistics.stdev(expected), rel=1e-7, abs=1e-4) if len(expected) > 1 else None)

@@ -78,6 +78,32 @@ def test_incremental_aggregates_equal_batch(spark, folders, tmp_path):
     assert_same_rows(got.collect(), expected.collect(), got.columns, ["client_id"])
 
 
+def test_day_written_in_part_is_applied_once(spark, folders, tmp_path):
+    full, _ = folders
+    root = tmp_path / "aggs"
+    incremental.incremental_client_aggregates(spark, full, root=str(root), max_batches=3)
+    # As if the run had stopped between the ledger entries of its last two days and their versions.
+    for day in sorted((root / "versions").glob("batch=*"))[-2:]:
+        shutil.move(day, tmp_path / day.name)
+    got = incremental.incremental_client_aggregates(spark, full, root=str(root))
+    assert_same_rows(got.collect(), jobs.client_aggregates(spark, full).collect(), got.columns, ["client_id"])
+
+
+def test_replaced_versions_leave_no_trace(spark):
+    """Made-up versions: the largest amount is corrected, one transaction moves to another client, one comes twice."""
+    schema = "batch string, transaction_id long, client_id long, transaction_amount string"
+    days = [
+        [("d1", 1, 7, "900"), ("d1", 2, 7, "100"), ("d1", 3, 8, "5")],
+        [("d2", 1, 7, "90"), ("d2", 4, 7, "100")],
+        [("d3", 3, 7, "5"), ("d3", 4, 7, "100"), ("d3", 1, 7, "95")],
+    ]
+    first = spark.createDataFrame(days[0], schema)
+    later = spark.createDataFrame(days[1] + days[2], schema)
+    signed = incremental.signed_versions(first, first.limit(0)).unionByName(incremental.signed_versions(later, first))
+    left = signed.groupBy("client_id", "transaction_amount").agg(F.sum("sign").alias("n")).filter("n != 0").collect()
+    assert {tuple(r) for r in left} == {(7, "95", 1), (7, "100", 2), (7, "5", 1)}
+
+
 def _stream_twice(spark, feed_dir, tmp_path, job, name):
     """Run a stream over the first two files, stop, add the third and restart."""
     staged = tmp_path / f"{name}-feed"
