@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import settings
 from riskloom.functions.numeric import flag
+from riskloom.operators.iforest import ForestModel, raw_scores
 
 CLIENT_FEATURES = [
     "kyc_status_encoded",
@@ -116,3 +118,11 @@ class ScalerStats:
 
     def transform(self, df: DataFrame, keys: list[str], prefix: str = "z_") -> DataFrame:
         return df.select(*keys, *self.columns(prefix))
+
+
+def flag_scores(spark: SparkSession, scaler: ScalerStats, model: ForestModel) -> DataFrame:
+    """The forest's ``raw_score`` of all sixteen combinations of the transaction flags."""
+    vectors = list(itertools.product((0, 1), repeat=len(TX_FEATURES)))
+    scores = raw_scores(model.arrays(), scaler.scaled(np.array(vectors, float))).tolist()
+    schema = ", ".join(f"{name} int" for name in TX_FEATURES) + ", raw_score double"
+    return spark.createDataFrame([(*vector, score) for vector, score in zip(vectors, scores)], schema)

@@ -636,3 +636,29 @@ STRUCTURING_DEPOSITS_SQL = _with(
        GROUP BY ALL HAVING sum(CAST(d.transaction_amount AS DECIMAL(38,10))) > 10000"""
 )
 BY_JOB.update({"corridor_velocity": CORRIDOR_VELOCITY_SQL, "structuring_deposits": STRUCTURING_DEPOSITS_SQL})
+ROUND_TRIP_PAYMENTS_SQL = _with(
+    """SELECT o.transaction_id, o.client_id, o.transaction_date, o.transaction_amount,
+              r.transaction_id AS return_transaction_id, r.transaction_date AS return_date, r.transaction_amount AS return_amount
+       FROM typed_txns o JOIN typed_txns r ON r.client_id = o.client_id
+        AND r.transaction_date BETWEEN o.transaction_date + 1 AND o.transaction_date + 7
+        AND CAST(r.transaction_amount AS DECIMAL(30,10)) BETWEEN CAST(o.transaction_amount AS DECIMAL(30,10)) * 0.95
+                                                             AND CAST(o.transaction_amount AS DECIMAL(30,10))
+       WHERE o.transaction_type IN ('Withdrawal', 'Transfer') AND r.transaction_type = 'Deposit' AND o.transaction_amount > 0
+       QUALIFY row_number() OVER (PARTITION BY o.transaction_id ORDER BY r.transaction_date, r.transaction_id) = 1"""
+)
+CLIENT_BEHAVIOUR_SHIFT_SQL = _with(
+    f"""SELECT c.client_id, count(*) FILTER (recent) AS n_recent, count(*) FILTER (baseline) AS n_baseline,
+               (n_recent / 30) / nullif(n_baseline / 60, 0) AS frequency_ratio,
+               avg(amount) FILTER (recent) AS avg_recent, avg(amount) FILTER (baseline) AS avg_baseline,
+               CASE WHEN count(DISTINCT amount) FILTER (baseline) > 1
+                    THEN {_round2("(avg_recent - avg_baseline) / stddev_samp(amount) FILTER (baseline)")} END AS amount_deviation,
+               coalesce(list_sort(list_filter(list_distinct(list(place) FILTER (recent AND place IS NOT NULL)),
+                 lambda x: NOT coalesce(list_contains(list(place) FILTER (baseline), x), false))), []) AS new_destinations
+        FROM typed_clients c LEFT JOIN (
+          SELECT client_id, transaction_amount AS amount, destination_country AS place,
+                 coalesce(transaction_date BETWEEN {AS_OF_SQL} - 30 AND {AS_OF_SQL} - 1, false) AS recent,
+                 coalesce(transaction_date BETWEEN {AS_OF_SQL} - 90 AND {AS_OF_SQL} - 31, false) AS baseline
+          FROM typed_txns) t ON t.client_id = c.client_id
+        GROUP BY c.client_id"""
+)
+BY_JOB.update({"round_trip_payments": ROUND_TRIP_PAYMENTS_SQL, "client_behaviour_shift": CLIENT_BEHAVIOUR_SHIFT_SQL})

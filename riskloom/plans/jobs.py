@@ -9,14 +9,16 @@ write reports or tables for others take another place as ``store``.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom import settings
 from riskloom.functions.joins import bounded_broadcast, heavy_keys
 from riskloom.operators import calibrate as cal
-from riskloom.operators import enrich, features, iforest, insights, quality, review, rules, typed
+from riskloom.operators import behaviour, drivers, enrich, features, iforest, insights, quality, review, rules, typed
 from riskloom.operators.dims import country_risk_dim as _country_risk_dim
 from riskloom.operators.dims import validate_country_dim
 from riskloom.operators.quantiles import approx_quantile
@@ -27,6 +29,9 @@ from riskloom.sources.tables import RawTables, TableStore, read_csv, table_path,
 
 AS_OF = settings.AS_OF
 
+# Puts rule scores, of at most 4.35, on the model's scale of 0 to 100, and asks for a verified identity document.
+PROPOSED_POLICY = review.Policy(rule_score_weight=100 / 4.35, added_votes=(review.document_vote,))
+
 
 def _run(spark: SparkSession, data_dir: str, as_of: dt.date, store: TableStore | None = None) -> RiskRun:
     return RiskRun(spark, data_dir, as_of=as_of, store=store)
@@ -225,6 +230,19 @@ def structuring_deposits(spark, data_dir, as_of=AS_OF):
     return insights.structuring_deposits(typed.typed_transactions(run.raw.account_txns, run.countries))
 
 
+def round_trip_payments(spark, data_dir, as_of=AS_OF):
+    """Money that leaves a client and comes back within a week in nearly the same amount, a sign of circular flows."""
+    run = _run(spark, data_dir, as_of)
+    return behaviour.round_trip_payments(run.typed_transactions)
+
+
+def client_behaviour_shift(spark, data_dir, as_of=AS_OF):
+    """Each client's last month against the client's own two months before, to spot unusual changes."""
+    run = _run(spark, data_dir, as_of)
+    transactions = typed.typed_transactions(run.raw.account_txns, run.countries)
+    return behaviour.client_behaviour_shift(typed.typed_clients(run.raw.kyc_clients, run.countries), transactions, as_of)
+
+
 def daily_transaction_volume(spark, data_dir, as_of=AS_OF):
     """Daily counts and amounts by status."""
     return insights.daily_transaction_volume(_run(spark, data_dir, as_of).enriched_transactions)
@@ -391,6 +409,55 @@ def tx_ml_scores(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED, store=
     return out
 
 
+def client_anomaly_drivers(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
+    """How much each feature contributes to a client's anomaly score, compared with a typical client."""
+    run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
+    typical = iforest.raw_scores(run.client_model.arrays(), np.zeros((1, len(features.CLIENT_FEATURES))))[0]
+    explained = drivers.with_contributions(run.client_calibrated, run.client_model)
+    return explained.select(
+        "client_id",
+        "ml_anomaly_score",
+        F.lit(float(typical) - run.client_calibration.threshold).alias("typical_score"),
+        *[f"shap_{name}" for name in features.CLIENT_FEATURES],
+        drivers.main_driver(features.CLIENT_FEATURES).alias("main_driver"),
+    )
+
+
+def fit_transaction_model(spark, data_dir, before, store, as_of=AS_OF, seed=settings.FOREST_SEED):
+    """Fit the transaction model on what had arrived ``before`` a time, and save it with its calibration in ``store``."""
+    raw = RawTables.load(spark, data_dir)
+    raw = replace(raw, account_txns=raw.account_txns.filter(F.col("ingested_at") < F.lit(before)))
+    RiskRun(spark, data_dir, as_of=as_of, seed=seed, store=store, raw=raw).save_models(("tx",))
+
+
+def score_new_transactions(spark, data_dir, since=settings.MODEL_CUTOFF, store=None, as_of=AS_OF, seed=settings.FOREST_SEED):
+    """Scores of the transactions that arrived ``since`` a time, from the model saved in ``store``, without refitting.
+
+    Without a ``store``, a model is first fitted on what had arrived before. A score depends on the saved model and
+    the row alone, never on other new rows.
+    """
+    if store is None:
+        store = TableStore.fresh(spark, "transaction-model")
+        fit_transaction_model(spark, data_dir, since, store, as_of, seed)
+    scaler = features.ScalerStats.from_frame(store.read("model/tx/scaler"), features.TX_FEATURES)
+    model = iforest.ForestModel.from_frames(store.read("model/tx/trees"), store.read("model/tx/meta"))
+    calibration = cal.Calibration(*store.read("model/tx/calibration").select("threshold", "low", "high").first())
+    run = _run(spark, data_dir, as_of)
+    current = typed.typed_transactions(run.raw.account_txns, run.countries).filter(F.col("ingested_at") >= F.lit(since))
+    facts = enrich.transaction_facts(current, run.countries, as_of).withColumns(features.tx_feature_columns())
+    scored = facts.join(F.broadcast(features.flag_scores(spark, scaler, model)), features.TX_FEATURES)
+    scored, _ = cal.calibrate(scored, "raw_score", settings.TX_CONTAMINATION, calibration)
+    return scored.select(
+        "transaction_id",
+        "client_id",
+        "ml_anomaly_score",
+        "ml_anomaly_flag",
+        F.least(F.greatest("ml_risk_score", F.lit(0.0)), F.lit(100.0)).alias("ml_risk_score"),
+        cal.tx_risk_category(F.col("ml_anomaly_flag")).alias("ml_risk_category"),
+        cal.tx_anomaly_reason().alias("reason"),
+    )
+
+
 def forest_model_export(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
     """Save both scalers, forests and thresholds; returns the saved tree nodes by entity."""
     run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
@@ -542,6 +609,12 @@ def client_verdicts(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
     return out
 
 
+def review_policy_backtest(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED, policy=PROPOSED_POLICY):
+    """Clients' review decisions today and under another policy, to see what it would change before it goes live."""
+    run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
+    return review.policy_backtest(run.review_input, "ml_risk_score", "risk_score_from_business_rules", policy)
+
+
 def verdict_summary_by_country(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED):
     """Final decisions by client country with the share within the country."""
     run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)

@@ -265,10 +265,10 @@ class RiskRun:
     @cached_property
     def tx_calibrated(self) -> DataFrame:
         """Enriched transactions with rule score, flags and model score, which is looked up by the flags."""
-        rows = [(*map(int, vector), score) for vector, score in zip(self.tx_vectors[0], self.tx_vector_scores)]
-        scores = self.spark.createDataFrame(rows, ", ".join(f"{name} int" for name in features.TX_FEATURES) + ", raw_score double")
         df = self.enriched_transactions.withColumns(features.tx_feature_columns())
-        df = rules.score(df, self.tx_rules, "transaction_risk_score").join(F.broadcast(scores), features.TX_FEATURES, "left")
+        df = rules.score(df, self.tx_rules, "transaction_risk_score")
+        scores = features.flag_scores(self.spark, self.tx_scaler, self.tx_model)
+        df = df.join(F.broadcast(scores), features.TX_FEATURES)
         df, _ = cal.calibrate(df, "raw_score", settings.TX_CONTAMINATION, self.tx_calibration)
         return df.withColumn("ml_risk_category", cal.tx_risk_category(F.col("ml_anomaly_flag"))).withColumn(
             "reason", cal.tx_anomaly_reason()
