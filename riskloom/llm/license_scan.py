@@ -1,7 +1,8 @@
 """Licence notices in texts, found through the rare words they hold at known distances.
 
-Each licence notice has a template. Of its words, the ``ANCHORS`` that the fewest documents hold (the
-highest inverse document frequency) are indexed with their positions. A text is looked up by these words:
+Each licence notice has a template. Of its words that occur at all, those in the fewest documents (the highest
+inverse document frequency) are indexed with their positions; they are so many that no notice worth a label can
+lack too many of them, whatever else the table holds. A text is looked up by these words:
 each hit says where the template would have to begin, and two hits of different words that agree make a
 match worth checking. It counts if the template's mandatory key phrase stands within it and at least
 ``MATCH_SHARE`` of the template's words are in their places, give or take ``SLACK`` words, so that a word more
@@ -17,12 +18,12 @@ table gives an empty result; only ``doc_id`` and ``text`` are read, whatever oth
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ANCHORS = 3
 MATCH_SHARE = 0.7
 SLACK = 2
 PHRASE_SCORE = 0.5
@@ -69,7 +70,7 @@ def with_words(documents: DataFrame) -> DataFrame:
 
     Words are runs of ASCII letters, digits and characters beyond ASCII.
     """
-    clean = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    clean = F.regexp_replace(F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
     joined = documents.select("doc_id", F.trim(clean).alias("joined"))
     none = F.array().cast("array<string>")
     words = F.when(F.col("joined") == "", none).otherwise(F.split("joined", " "))
@@ -87,8 +88,9 @@ def anchors(rows: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> lis
     index = []
     for number, template in enumerate(templates):
         words = template.text.split()
-        # The first position of each word, rarest first.
-        rare = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))[:ANCHORS]
+        # However the words are picked, a notice with enough of them in place has two or more on one side of a gap.
+        enough = int((1 - MATCH_SHARE) * len(words)) + 3
+        rare = sorted({w for w in words if w in frequency}, key=lambda w: (frequency[w], w))[:enough]
         index += [(word, number, position) for position, word in enumerate(words) if word in rare]
     return index
 
@@ -113,7 +115,7 @@ def _matches(index: list[tuple[str, int, int]], templates: tuple[Template, ...])
     vocabulary = sorted({word for word, _, _ in index})
     postings = F.array(
         *(F.struct(F.lit(w).alias("word"), F.lit(t).alias("template"), F.lit(p).alias("position")) for w, t, p in index)
-    )
+    ).cast("array<struct<word:string,template:int,position:int>>")
     table = F.array(
         *(
             F.struct(

@@ -27,6 +27,14 @@ def test_a_missing_or_added_word_does_not_lose_a_notice(spark):
     assert {r.doc_id: r.labels for r in rows} == {1: "isc", 2: "bsd"}
 
 
+def test_a_notice_is_found_whatever_else_the_table_holds(spark):
+    reworded = "Redistribution or use of source and binary forms, with and without any modification, is permitted"
+    exact = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    for others in ([], ["modification are permitted"], [exact], [exact, "forms binary source use redistribution with or without and in"]):
+        rows = license_scan.scanned(documents(spark, enumerate([reworded, *others]))).collect()
+        assert {r.doc_id: r.labels for r in rows}[0] == "bsd"
+
+
 def test_odd_rows(spark):
     rows = license_scan.scanned(documents(spark, ODD)).collect()
     assert sorted(r.n_words for r in rows)[:4] == [0, 0, 0, 0]
