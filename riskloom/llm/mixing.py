@@ -61,17 +61,23 @@ def entropies(shares: DataFrame, exponents: list[float]) -> list[float]:
 
 
 def exponent_for_entropy(shares: DataFrame, target: float) -> float:
-    """The exponent in [0, 1] whose weights have entropy ``target``, which falls as the exponent grows.
+    """The exponent whose weights have entropy ``target``, which falls as the exponent grows.
 
-    Each aggregation evaluates 31 exponents, which is five steps of bisection at once.
+    A target below the entropy of the natural mix needs an exponent over 1, which favours large sources. Each
+    aggregation evaluates 31 exponents, which is five steps of bisection at once.
     """
-    low, high = 0.0, 1.0
+    tried = [0.0, *(2.0**i for i in range(7))]
+    reached = entropies(shares, tried)
+    if not reached[-1] - 1e-9 <= target <= reached[0] + 1e-9:
+        raise ValueError(f"the weights of these sources cannot have an entropy of {target}")
+    above = max(1, sum(value >= target for value in reached))
+    low, high = tried[above - 1], tried[min(above, len(tried) - 1)]
     for _ in range(6):
         inner = [low + (high - low) * i / 32 for i in range(1, 32)]
         met = sum(value >= target for value in entropies(shares, inner))
         edges = [low, *inner, high]
         low, high = edges[met], edges[met + 1]
-    return high if high == 1.0 and entropies(shares, [1.0])[0] >= target else low
+    return low
 
 
 def exponent_for_repetition(smallest: float, largest: float, limit: float) -> float:
@@ -114,8 +120,9 @@ def source_passes(
         exponent = exponent_for_entropy(shares, entropy)
     power = F.pow(F.col("tokens") / total, F.lit(exponent))
     scale = shares.agg(F.sum(power)).first()[0]
-    # The largest source is read least often: the budget that reads it once reads every source once.
-    needed = largest / ((largest / total) ** exponent / scale)
+    # The budget that reads the least repeated source once reads every source once.
+    least = largest if exponent <= 1 else smallest
+    needed = least / ((least / total) ** exponent / scale)
     size = needed if budget is None else float(budget)
     weighted = sources.select(
         "source",
@@ -146,13 +153,15 @@ def mixed(documents: DataFrame, passes: DataFrame) -> DataFrame:
     Read in the order of ``position`` (0 to 1), the sources stay at their weights all the way.
     """
     documents = documents.drop("pass", "position")
-    plan = passes.select(F.col("source").alias("_source"), F.struct("passes", "whole", "stop").alias("_plan"))
-    whole = F.col("_plan.whole")
-    last = F.when(_place(whole + 1, _block()) <= F.col("_plan.stop"), 1).otherwise(0)
+    # The documents' own columns travel in one struct, so none can clash.
+    rows = documents.select(F.struct("*").alias("row"), "source", _block().alias("block"))
+    plan = passes.select(F.col("source").alias("planned"), F.struct("passes", "whole", "stop").alias("plan"))
+    whole = F.col("plan.whole")
+    last = F.when(_place(whole + 1, F.col("block")) <= F.col("plan.stop"), 1).otherwise(0)
     # If there are too many sources to broadcast, a large one is still spread over SALTS keys.
-    plan = plan.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    same = documents["source"].eqNullSafe(F.col("_source")) & (F.pmod(_block(), F.lit(SALTS)) == F.col("_salt"))
-    joined = documents.join(plan, same).withColumn("_times", whole + last)
-    repeated = joined.filter("_times > 0").withColumn("pass", F.explode(F.expr("sequence(1, _times)")))
-    place = (F.col("pass") - 1 + _place(F.col("pass"), _block())) / F.greatest(F.col("_plan.passes"), F.col("_times"))
-    return repeated.withColumn("position", place).select(*documents.columns, "pass", "position")
+    plan = plan.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    same = rows["source"].eqNullSafe(plan["planned"]) & (F.pmod("block", F.lit(SALTS)) == plan["salt"])
+    joined = rows.join(plan, same).withColumn("times", whole + last)
+    repeated = joined.filter("times > 0").withColumn("pass", F.explode(F.expr("sequence(1, times)")))
+    place = (F.col("pass") - 1 + _place(F.col("pass"), F.col("block"))) / F.greatest(F.col("plan.passes"), F.col("times"))
+    return repeated.select("row.*", "pass", place.alias("position"))

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import mixing
 from tests.llm.rows import ODD, documents, prose
@@ -26,10 +27,24 @@ def test_every_document_is_read_and_small_sources_repeat_up_to_the_limit(spark):
     assert all(0 <= r.position <= 1 for r in rows)
 
 
-def test_target_entropy_is_met(spark):
-    weights = [r.weight for r in mixing.source_passes(sources(spark), entropy=1.0).collect()]
-    assert sum(weights) == pytest.approx(1)
-    assert -sum(w * math.log(w) for w in weights) == pytest.approx(1.0, abs=1e-6)
+@pytest.mark.parametrize("entropy", [1.0, 0.4])
+def test_target_entropy_is_met(spark, entropy):
+    """The natural mix has an entropy of 0.6, so the second target needs larger weights for large sources."""
+    plan = mixing.source_passes(sources(spark), entropy=entropy).collect()
+    assert sum(r.weight for r in plan) == pytest.approx(1)
+    assert -sum(r.weight * math.log(r.weight) for r in plan) == pytest.approx(entropy, abs=1e-6)
+    assert min(r.passes for r in plan) == pytest.approx(1)
+
+
+def test_entropy_that_no_weights_have_is_an_error(spark):
+    with pytest.raises(ValueError, match="entropy"):
+        mixing.source_passes(sources(spark), entropy=1.2)
+
+
+def test_columns_named_like_inner_ones(spark):
+    names = ["planned", "plan", "salt", "times", "block", "row"]
+    docs = sources(spark).withColumns({n: F.lit(n) for n in names})
+    assert all(r[n] == n for r in mixing.mixed(docs, mixing.source_passes(docs)).collect() for n in names)
 
 
 def test_budget_bounds_the_tokens(spark):
