@@ -8,7 +8,8 @@ different places is cut at the same places.
 
 A chunk of at least two lines and ``min_words`` words that occurs more than once in the whole table
 stays only where the document with the smallest ``doc_id`` has it first. Hashes just find candidates:
-chunks are joined by their bytes, so only equal text is removed.
+chunks are joined by their bytes, so only equal text is removed. Near copies of a document may count as one
+with it: then they lose what others had before, and keep what only they share.
 
 Three passes over the texts keep the shuffles small. The first counts chunk hashes; those counted
 twice set bits of a filter of fixed size. The second sends only chunks whose bit is set through the
@@ -143,53 +144,49 @@ def _chunk_rows(documents: DataFrame, filter_words: np.ndarray, min_words: int)
     )
 
 
-def _cut(whole_share: float):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.schema.names
-            texts, removed_chunks, removed_bytes = [], [], []
-            for text, cuts in zip(batch.column("text"), batch.column("cuts")):
-                cuts = sorted((c["start"], c["size"]) for c in cuts.as_py() or ())
-                size = sum(n for _, n in cuts)
-                raw = text.as_buffer().to_pybytes() if cuts else b""
-                if not cuts or size > whole_share * len(raw):
-                    texts.append(text.as_py())
-                    removed_chunks.append(0)
-                    removed_bytes.append(0)
-                    continue
-                starts = [0, *(start + n for start, n in cuts)]
-                ends = [*(start for start, _ in cuts), len(raw)]
-                texts.append(b"".join(raw[a:b] for a, b in zip(starts, ends)).decode())
-                removed_chunks.append(len(cuts))
-                removed_bytes.append(size)
-            columns = {n: batch.column(n) for n in names if n != "cuts"}
-            columns["text"] = pa.array(texts, pa.string())
-            columns["removed_chunks"] = pa.array(removed_chunks, pa.int64())
-            columns["removed_bytes"] = pa.array(removed_bytes, pa.int64())
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return cut
-
-
-def without_repeated_chunks(documents: DataFrame, min_words: int = MIN_WORDS, whole_share: float = 1.0) -> DataFrame:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take out of each text the places in ``removed_chunks``, which becomes their number."""
+    for batch in batches:
+        texts, removed_chunks, removed_bytes = [], [], []
+        for text, cuts in zip(batch.column("text"), batch.column("removed_chunks")):
+            cuts = sorted((c["start"], c["size"]) for c in cuts.as_py() or ())
+            removed_chunks.append(len(cuts))
+            removed_bytes.append(sum(n for _, n in cuts))
+            if not cuts:
+                texts.append(text.as_py())
+                continue
+            raw = text.as_buffer().to_pybytes()
+            starts = [0, *(start + n for start, n in cuts)]
+            ends = [*(start for start, _ in cuts), len(raw)]
+            texts.append(b"".join(raw[a:b] for a, b in zip(starts, ends)).decode())
+        columns = {n: batch.column(n) for n in batch.schema.names}
+        columns["text"] = pa.array(texts, pa.string())
+        columns["removed_chunks"] = pa.array(removed_chunks, pa.int64())
+        columns["removed_bytes"] = pa.array(removed_bytes, pa.int64())
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def without_repeated_chunks(documents: DataFrame, min_words: int = MIN_WORDS, groups: DataFrame | None = None) -> DataFrame:
     """``documents`` without repeated chunks, plus ``removed_chunks`` and ``removed_bytes``.
 
-    A document of which more than ``whole_share`` would go is a copy rather than one that carries a
-    shared passage. It stays whole, for a later removal of near duplicates to decide about.
+    ``groups`` may name near copies that count as one document, by ``doc_id``, ``text_hash`` (``xxhash64`` of the
+    text) and ``component_id``, the smallest id of the group. Without it, copies count like all other documents.
     """
     documents = documents.drop("removed_chunks", "removed_bytes")
     keys = {"owner": F.coalesce("doc_id", F.lit(_LAST_ID)), "text_hash": F.xxhash64("text")}
     keyed = documents.select("doc_id", "text").withColumns(keys)
     rows = _chunk_rows(keyed, _repeated_hash_filter(documents, min_words), min_words)
-    keepers = rows.groupBy("body").agg(F.min("owner").alias("keeper"), F.count("*").alias("n")).filter("n > 1")
-    cuts = (
-        rows.join(keepers, "body")
-        .filter("again or owner != keeper")
-        .groupBy(F.col("owner").alias("_owner"), F.col("text_hash").alias("_text_hash"))
-        .agg(F.collect_set(F.struct("start", F.octet_length("body").alias("size"))).alias("cuts"))
-    )
-    same = (keys["owner"] == F.col("_owner")) & (keys["text_hash"] == F.col("_text_hash"))
-    joined = documents.join(cuts, same, "left").select(*(documents[c] for c in documents.columns), "cuts")
-    counts = [T.StructField(name, T.LongType()) for name in ("removed_chunks", "removed_bytes")]
-    schema = T.StructType([*documents.schema, *counts])
-    return joined.mapInArrow(_cut(whole_share), schema)
+    if groups is None:
+        rows = rows.withColumn("holder", F.col("owner"))
+    else:
+        known = groups.select(keys["owner"].alias("owner"), "text_hash", F.col("component_id").alias("holder"))
+        rows = rows.join(known.dropDuplicates(["owner", "text_hash"]), ["owner", "text_hash"], "left")
+        rows = rows.withColumn("holder", F.coalesce("holder", "owner"))
+    keepers = rows.groupBy("body").agg(F.min("holder").alias("keeper"), F.count("*").alias("n")).filter("n > 1")
+    places = F.collect_set(F.struct("start", F.octet_length("body").alias("size")))
+    cuts = rows.join(keepers, "body").filter("again or holder != keeper").groupBy("owner", "text_hash").agg(places.alias("places"))
+    same = (keys["owner"] == cuts["owner"]) & (keys["text_hash"] == cuts["text_hash"])
+    counts = [cuts["places"].alias("removed_chunks"), F.lit(0).alias("removed_bytes")]
+    joined = documents.join(cuts, same, "left").select(*(documents[c] for c in documents.columns), *counts)
+    added = [T.StructField(name, T.LongType()) for name in ("removed_chunks", "removed_bytes")]
+    return joined.mapInArrow(_cut, T.StructType([*documents.schema, *added]))

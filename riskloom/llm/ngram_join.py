@@ -300,7 +300,8 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     kept = similar.groupBy("group_key", own.alias("own")).agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("kept")
     )
-    kept = kept.select(F.col("kept.doc_id").alias("_doc_id"), F.col("kept.text_hash").alias("_text_hash"))
-    hashed = documents.withColumn("_hash", F.xxhash64("text"))
-    same = hashed["doc_id"].eqNullSafe(F.col("_doc_id")) & (hashed["_hash"] == F.col("_text_hash"))
-    return hashed.join(kept.distinct(), same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(documents.columns)
+    kept = kept.select("kept.doc_id", "kept.text_hash").distinct()
+    # The documents' own columns travel in one struct, so none can clash.
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_hash"] == kept["text_hash"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")

@@ -1,4 +1,5 @@
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from riskloom.llm import line_dedup
 from riskloom.llm.textarrays import slices
@@ -37,13 +38,22 @@ def test_chunks_do_not_depend_on_the_texts_around():
     assert bodies(texts) == [(i, body) for i, text in enumerate(texts) if text for _, body in bodies([text])]
 
 
-def test_copies_can_stay_whole(spark):
-    text = prose(7, 200)
-    rows = documents(spark, [(1, text), (2, text)])
+def test_near_copies_can_count_as_one_document(spark):
+    text, passage = prose(7, 200), prose(8, 90)
+    rows = documents(spark, [(1, f"{prose(9, 60)} {passage}"), (2, f"{text} {passage}"), (3, f"{text} {passage}")])
     cut = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(rows).collect()}
-    assert cut[1] == text and len(cut[2]) < 0.2 * len(text)
-    whole = line_dedup.without_repeated_chunks(rows, whole_share=0.5).collect()
-    assert {r.text for r in whole} == {text}
+    assert text[20:-80] in cut[2] and len(cut[3]) < 0.2 * len(text)
+    groups = rows.selectExpr("doc_id", "xxhash64(text) AS text_hash", "least(doc_id, 2) AS component_id")
+    grouped = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(rows, groups=groups).collect()}
+    assert grouped[2] == grouped[3] == cut[2]
+    assert passage in grouped[1] and passage not in grouped[2]
+
+
+def test_columns_named_like_inner_ones(spark):
+    names = ["cuts", "owner", "text_hash", "places", "holder", "keeper", "start"]
+    rows = documents(spark, [(i, prose(3, 90)) for i in range(3)]).withColumns({n: F.lit(n) for n in names})
+    result = line_dedup.without_repeated_chunks(rows).collect()
+    assert all(r[n] == n for r in result for n in names)
 
 
 def test_odd_rows(spark):
