@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept. Stages are written as Parquet under the session's
 shared folder (``spark.checkpoint.dir``), so a stage that fails can be repeated from what precedes it.
+
+Odd input: null and empty texts are scored like others, have nothing to cut, are no copies of each other and have no
+tokens; repeated rows become one document; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -11,10 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.llm import bpe, jobs, line_dedup, mixing, ngram_join, quality_classifier
 from riskloom.sources.tables import TableStore
 
-# A document with a larger share of repeated text is a copy, which the next stage decides about.
-COPY_SHARE = 0.5
-
-
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality_classifier.fit(docs, jobs.read(spark, sf_dir, "labels"))
@@ -23,8 +22,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds."""
-    return line_dedup.without_repeated_chunks(docs, whole_share=COPY_SHARE).select(docs.columns)
+    """Cut passages that an earlier document holds.
+
+    Near copies count as one document here, so that the next stage still finds them alike.
+    """
+    groups = ngram_join.similar_documents(docs)
+    return line_dedup.without_repeated_chunks(docs, groups=groups).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
