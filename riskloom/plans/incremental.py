@@ -71,30 +71,33 @@ def signed_versions(waiting: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 # What each arrival day changed: for a client and an amount, what was added less what was taken back.
-LEDGER_COUNTS = ["n", "cross_border_count", "high_risk_cross_border_count", "failed_transaction_count"]
+LEDGER_COUNTS = ["n", "cross_border_count", "high_risk_cross_border_count", "failed_transaction_count", *enrich.RECENT_COLUMNS]
 LEDGER = T.StructType(
     [T.StructField("client_id", T.LongType()), T.StructField("amount", T.DoubleType())]
     + [T.StructField(name, T.LongType()) for name in LEDGER_COUNTS]
 )
 
 
-def ledger_entries(changes: DataFrame, countries: CountryLookup, as_of: dt.date) -> DataFrame:
-    """Signed versions added up by batch, client and amount."""
-    typed = type_transactions(changes, countries, with_risk=True, keep=("batch", "sign"))
-    facts = enrich.transaction_facts(typed, countries, as_of).filter("client_id IS NOT NULL")
+def ledger_entries(facts: DataFrame, *by: str) -> DataFrame:
+    """Signed transaction facts added up by client and amount (and the columns ``by``)."""
+    days, large = F.col("days_since_transaction"), F.col("transaction_amount") > settings.LARGE_AMOUNT
     counted = {
         "n": F.lit(1),
         "cross_border_count": F.col("is_cross_border"),
         "high_risk_cross_border_count": F.col("cross_border_to_high_risk"),
         "failed_transaction_count": flag(F.col("status") == "Failed"),
+        "tx_last_7": flag(days <= 7),
+        "tx_last_30": flag(days <= 30),
+        "large_tx_last_7_days": flag((days <= 7) & large),
     }
-    return facts.groupBy("batch", "client_id", F.col("transaction_amount").alias("amount")).agg(
+    owned = facts.filter("client_id IS NOT NULL")
+    return owned.groupBy(*by, "client_id", F.col("transaction_amount").alias("amount")).agg(
         *[F.sum(F.col("sign") * counted[name]).alias(name) for name in LEDGER_COUNTS]
     )
 
 
-def aggregates_of(ledger: DataFrame) -> DataFrame:
-    """The client aggregates that a ledger amounts to.
+def activity_of(ledger: DataFrame) -> DataFrame:
+    """The client aggregates and recent counts that a ledger amounts to.
 
     Amounts that no current transaction has any more cancel out first, so the largest and smallest need no look
     at the transactions either.
@@ -111,7 +114,7 @@ def aggregates_of(ledger: DataFrame) -> DataFrame:
         "amount_std": round2(exact_stddev("amount", n)),
         **{name: F.sum(name) for name in LEDGER_COUNTS[1:]},
     }
-    return left.groupBy("client_id").agg(*[measures[name].alias(name) for name in enrich.AGGREGATE_COLUMNS])
+    return left.groupBy("client_id").agg(*[total.alias(name) for name, total in measures.items()])
 
 
 def incremental_client_aggregates(
@@ -135,6 +138,8 @@ def incremental_client_aggregates(
     days = _waiting_days(raw, versions, max_batches)
     if days:
         waiting = feed.batch_versions(feed.arrival_rows(raw, days), ("batch",))
-        ledger.write_batches(ledger_entries(signed_versions(waiting, versions.all()), countries, as_of))
+        changes = signed_versions(waiting, versions.all())
+        typed = type_transactions(changes, countries, with_risk=True, keep=("batch", "sign"))
+        ledger.write_batches(ledger_entries(enrich.transaction_facts(typed, countries, as_of), "batch"))
         versions.write_batches(waiting)
-    return PublishedTables(spark, base).write(aggregates_of(ledger.all()), "client_aggregates")
+    return PublishedTables(spark, base).write(enrich.client_aggregates(activity_of(ledger.all())), "client_aggregates")

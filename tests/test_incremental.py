@@ -115,9 +115,9 @@ def _stream_twice(spark, feed_dir, tmp_path, job, name):
     for n in (0, 1):
         shutil.copy(os.path.join(feed_dir, f"part{n}.parquet"), staged / "account_txns.parquet" / f"part-{n}.parquet")
     root = str(tmp_path / f"{name}-state")
-    job(spark, str(staged), root=root)
+    job(spark, str(staged), root=root, files_per_batch=1)
     shutil.copy(os.path.join(feed_dir, "part2.parquet"), staged / "account_txns_2.parquet")
-    return job(spark, str(staged), root=root)
+    return job(spark, str(staged), root=root, files_per_batch=1)
 
 
 def test_stream_client_activity(spark, folders, tmp_path):
@@ -150,3 +150,27 @@ def test_stream_rescoring(spark, folders, tmp_path):
     got = _stream_twice(spark, feed_dir, tmp_path, streams.stream_client_rule_rescoring, "rescoring")
     expected = jobs.client_rule_summary(spark, full)
     assert_same_rows(got.collect(), expected.collect(), expected.columns, ["client_id"])
+
+
+def test_stream_totals_with_late_and_moved_versions(spark, tmp_path):
+    """Made-up feed: an old version arrives after its successor, a transaction moves to another client, one comes twice."""
+    at = [dt.datetime(2027, 1, 10, hour, 0, 0, 7, tzinfo=dt.timezone.utc) for hour in range(6)]
+    files = [
+        [(1, 7, "900.50", at[3]), (2, 7, "100", at[4]), (3, 8, "5", at[1])],
+        [(1, 7, "1", at[0]), (2, 8, "100", at[5]), (3, 8, "5", at[1])],
+    ]
+    shutil.copy(os.path.join(data_dir("sf0.001"), "country_risk.parquet"), tmp_path / "country_risk.parquet")
+    for n, versions in enumerate(files):
+        table = pa.table(
+            {
+                "transaction_id": [v[0] for v in versions],
+                "client_id": [v[1] for v in versions],
+                "transaction_amount": [v[2] for v in versions],
+                "ingested_at": pa.array([v[3] for v in versions], pa.timestamp("us", tz="UTC")),
+            }
+        )
+        pq.write_table(table, tmp_path / f"account_txns_{n}.parquet")
+    state = str(tmp_path / "state")
+    got = streams.stream_client_activity(spark, str(tmp_path), root=state, files_per_batch=1).collect()
+    expected = {7: (1, 900.5, 0, at[3]), 8: (2, 105.0, 0, at[5])}
+    assert {r[0]: (*r[1:4], r[4].astimezone(dt.timezone.utc)) for r in got} == expected
