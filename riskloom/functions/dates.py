@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_of_lit(as_of: dt.date) -> Column:
+def as_of_lit(as_of: dt.date | Column) -> Column:
     return F.lit(as_of).cast("date")
 
 
-def days_until(as_of: dt.date, c: Column | str) -> Column:
+def days_until(as_of: dt.date | Column, c: Column | str) -> Column:
     """Whole days from a date to ``as_of`` (negative for later dates, null for null)."""
     x = F.col(c) if isinstance(c, str) else c
     return F.datediff(as_of_lit(as_of), x)

@@ -75,9 +75,11 @@ ENRICHED_CLIENT_COLUMNS = [
 ]
 
 
-def transaction_facts(typed_txns: DataFrame, countries: CountryLookup, as_of: dt.date) -> DataFrame:
+def transaction_facts(typed_txns: DataFrame, countries: CountryLookup, as_of: dt.date | F.Column) -> DataFrame:
     """Typed transactions with both countries' risk, the day offset and the border flags.
 
+    ``as_of`` is one date, or a column if it differs between rows.
+
     Everything here is row-local plus two broadcast lookups into the country dimension (none
     when the typed rows already carry the risk columns), so it runs map-side with no shuffle.
     """

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from riskloom import settings
 from riskloom.functions.joins import bounded_broadcast, heavy_keys
+from riskloom.functions.numeric import round2
 from riskloom.operators import calibrate as cal
-from riskloom.operators import behaviour, drivers, enrich, features, iforest, insights, quality, review, rules, typed
+from riskloom.operators import behaviour, drivers, enrich, features, history, iforest, insights, quality, review, rules, typed
 from riskloom.operators.dims import country_risk_dim as _country_risk_dim
 from riskloom.operators.dims import validate_country_dim
 from riskloom.operators.quantiles import approx_quantile
@@ -423,6 +424,36 @@ def client_anomaly_drivers(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SE
     )
 
 
+def client_risk_trend(spark, data_dir, dates=settings.TREND_DATES, seed=settings.FOREST_SEED):
+    """Each client's rule and model scores at successive dates, to see which clients are deteriorating.
+
+    A date sees what was known at its start. The model is fitted and calibrated once over all dates, so that its
+    scores compare between them.
+    """
+    run = RiskRun(spark, data_dir, as_of=max(dates), seed=seed)
+    enriched = history.enriched_clients_at(run.raw, run.countries, sorted(dates))
+    scored = rules.score(enriched, run.client_rules, "total_risk_score").withColumns(features.client_feature_columns())
+    keys = ["client_id", "as_of", "total_risk_score"]
+    rows = run.store.write(scored.select(*keys, *features.CLIENT_FEATURES), "client_features_by_date")
+    scaled = features.ScalerStats.fit(rows, features.CLIENT_FEATURES).transform(rows, keys)
+    names = [f"z_{name}" for name in features.CLIENT_FEATURES]
+    drawn_by = scaled.withColumn("row_id", F.concat_ws(" ", "client_id", "as_of"))
+    model = iforest.fit_forest(drawn_by, "row_id", names, run.n_trees, settings.FOREST_MAX_SAMPLES, seed)
+    with_raw = run.store.write(iforest.score_forest(scaled, model).select(*keys, "raw_score"), "client_scores_by_date")
+    calibrated, _ = cal.calibrate(with_raw, "raw_score", settings.CLIENT_CONTAMINATION)
+
+    def change(score):
+        return round2(F.col(score) - F.lag(score).over(Window.partitionBy("client_id").orderBy("as_of")))
+
+    return calibrated.select(
+        *keys,
+        change("total_risk_score").alias("rule_score_change"),
+        "ml_anomaly_score",
+        "ml_risk_score",
+        change("ml_risk_score").alias("ml_risk_change"),
+    )
+
+
 def fit_transaction_model(spark, data_dir, before, store, as_of=AS_OF, seed=settings.FOREST_SEED):
     """Fit the transaction model on what had arrived ``before`` a time, and save it with its calibration in ``store``."""
     raw = RawTables.load(spark, data_dir)

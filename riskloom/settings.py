@@ -7,6 +7,9 @@ import datetime as _dt
 # As-of date that replaces the wall clock in every day-distance computation.
 AS_OF = _dt.date(2027, 1, 1)
 
+# Dates between which changes of a client's risk are followed.
+TREND_DATES = (_dt.date(2026, 11, 1), _dt.date(2026, 12, 1), _dt.date(2027, 1, 1))
+
 # Arrival time from which transactions are new to a saved model.
 MODEL_CUTOFF = _dt.datetime(2026, 12, 1, tzinfo=_dt.timezone.utc)
 
