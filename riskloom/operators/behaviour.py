@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom import settings
 from riskloom.functions.dates import days_until
 from riskloom.functions.numeric import exact_avg, exact_stddev, round2
 
@@ -15,6 +16,9 @@ from riskloom.functions.numeric import exact_avg, exact_stddev, round2
 RETURN_DAYS = 7
 RETURN_PERCENT = 95
 
+# Payments are collected over so many days.
+COLLECTING_DAYS = 7
+
 RECENT_DAYS = 30
 BASELINE_DAYS = 60
 
@@ -63,6 +67,34 @@ def round_trip_payments(typed_txns: DataFrame) -> DataFrame:
     )
 
 
+def converging_payments(payments: DataFrame, limit: int = settings.LARGE_AMOUNT) -> DataFrame:
+    """Accounts that collect more than ``limit`` within a week from clients who each pay no more than that.
+
+    ``payments`` are typed transactions with the receiving account in ``account_id``; transfers up to ``limit``
+    count. There is one row for each account and day with a payment, looking back a week. Payments are first added
+    up by account, client and day; only these sums are repeated for the week's windows that hold them.
+    """
+    amount = F.col("transaction_amount")
+    small = payments.filter((F.col("transaction_type") == "Transfer") & (amount > 0) & (amount <= limit))
+    owned = small.filter("account_id IS NOT NULL AND client_id IS NOT NULL AND transaction_date IS NOT NULL")
+    exact = amount.cast("decimal(28,10)")
+    days = owned.groupBy("account_id", "client_id", "transaction_date").agg(F.sum(exact).alias("paid"), F.count(F.lit(1)).alias("n"))
+    later = F.explode(F.sequence(F.lit(0), F.lit(COLLECTING_DAYS - 1))).alias("later")
+    windows = days.select("*", later).withColumn("window_end", F.date_add("transaction_date", F.col("later")))
+    clients = windows.groupBy("account_id", "window_end", "client_id").agg(
+        F.sum("paid").alias("paid"), F.sum("n").alias("n"), F.bool_or(F.col("later") == 0).alias("pays_today")
+    )
+    counts = F.col("paid") <= limit
+    accounts = clients.groupBy("account_id", "window_end").agg(
+        F.count_if(counts).alias("n_clients"),
+        F.sum(F.when(counts, F.col("n"))).alias("n_payments"),
+        F.sum(F.when(counts, F.col("paid"))).alias("total"),
+        F.bool_or("pays_today").alias("has_payment"),
+    )
+    found = accounts.filter(F.col("has_payment") & (F.col("total") > limit))
+    return found.select("account_id", "window_end", "n_clients", "n_payments", F.col("total").cast("double").alias("total_amount"))
+
+
 def client_behaviour_shift(typed_clients: DataFrame, typed_txns: DataFrame, as_of: dt.date) -> DataFrame:
     """Each client's last 30 days against the 60 days before: frequency, amounts and new destinations.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import round2
-from riskloom.operators.quantiles import counted_quantile, exact_quantile
+from riskloom.operators.quantiles import counted_quantile, exact_quantile, exact_quantiles
 
 
 @dataclass(frozen=True)
@@ -100,3 +100,34 @@ def tx_anomaly_reason(flag_col: str = "ml_anomaly_flag") -> Column:
     names = ["large_tx_flag", "dest_high_risk", "cross_border_to_high_risk", "very_large_withdrawal_flag"]
     parts = [F.when(F.col(n) == F.lit(1), F.lit(n)) for n in names]
     return F.when(F.col(flag_col) == F.lit(1), F.lit("None")).otherwise(F.concat_ws(", ", *parts))
+
+
+def caught_by_rate(scored: DataFrame, raw: str, bad: Column, good: Column, rates: list[float]) -> DataFrame:
+    """How many labelled rows each of the rising contamination ``rates`` flags, with precision and recall.
+
+    A rate flags the rows whose score is below that quantile of all scores. Each row is counted at the first rate
+    that flags it, so the table is read once for all rates. Rows that are neither ``bad`` nor ``good`` have no label.
+    """
+    spark = scored.sparkSession
+    thresholds, _ = exact_quantiles(scored, raw, rates)
+    unflagging = F.filter(F.array(*[F.lit(t).cast("double") for t in thresholds]), lambda t: t <= F.col(raw))
+    counts = scored.groupBy(F.size(unflagging).alias("first")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad"), F.count_if(good).alias("good")
+    )
+    # A row without clients keeps every rate in the result, even for an empty table.
+    counts = counts.unionByName(spark.createDataFrame([(len(rates), 0, 0, 0)], "first int, n long, bad long, good long"))
+    by_rate = counts.select("*", F.posexplode(F.array(*[F.lit(rate) for rate in rates])).alias("place", "contamination"))
+    flagged = F.col("first") <= F.col("place")
+    sums = by_rate.groupBy("contamination").agg(
+        *[F.sum(F.when(flagged, F.col(name)).otherwise(0)).alias(f"n_flagged{end}") for name, end in (("n", ""), ("bad", "_bad"), ("good", "_good"))],
+        F.sum("bad").alias("all_bad"),
+    )
+    caught = F.col("n_flagged_bad")
+    return sums.select(
+        "contamination",
+        "n_flagged",
+        "n_flagged_bad",
+        "n_flagged_good",
+        (caught / F.nullif(caught + F.col("n_flagged_good"), F.lit(0))).alias("precision"),
+        (caught / F.nullif("all_bad", F.lit(0))).alias("recall"),
+    )

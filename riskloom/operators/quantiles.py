@@ -15,21 +15,22 @@ def interpolated(at: dict[int, float], position: float) -> float:
     return at[low] + (at[high] - at[low]) * (position - low)
 
 
-def exact_quantile(df: DataFrame, col: str, p: float) -> tuple[float | None, int]:
-    """The ``p`` quantile of a column, interpolated linearly at position ``p * (n - 1)``, and the number of values.
+def exact_quantiles(df: DataFrame, col: str, shares: list[float]) -> tuple[list[float | None], int]:
+    """Quantiles of a column, interpolated linearly at position ``share * (n - 1)``, and the number of values.
 
     Distinct values with their counts are dealt over partitions by range. One sum for each partition tells which
-    of them hold the two ranks around the position, and only those are searched. Nulls are left out; without
-    values the quantile is null.
+    of them hold the ranks around the positions, and only those are searched. Nulls are left out; without
+    values the quantiles are null.
     """
     counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("n"))
     ranged = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
     sizes = sorted((r["part"], r["n"]) for r in ranged.groupBy("part").agg(F.sum("n").alias("n")).collect())
     total = sum(n for _, n in sizes)
     if not total:
-        return None, 0
-    position = p * (total - 1)
-    wanted, start, places = {math.floor(position), math.ceil(position)}, 0, []
+        return [None] * len(shares), 0
+    positions = [share * (total - 1) for share in shares]
+    wanted = {rank for position in positions for rank in (math.floor(position), math.ceil(position))}
+    start, places = 0, []
     for part, n in sizes:
         places += [(part, rank - start, rank) for rank in wanted if start <= rank < start + n]
         start += n
@@ -43,7 +44,13 @@ def exact_quantile(df: DataFrame, col: str, p: float) -> tuple[float | None, int
         rank: next(r["value"] for r in found if r["part"] == part and r["end"] - r["n"] <= rank_in_part < r["end"])
         for part, rank_in_part, rank in places
     }
-    return interpolated(at, position), total
+    return [interpolated(at, position) for position in positions], total
+
+
+def exact_quantile(df: DataFrame, col: str, p: float) -> tuple[float | None, int]:
+    """The one quantile ``p`` of :func:`exact_quantiles`, and the number of values."""
+    (quantile,), total = exact_quantiles(df, col, [p])
+    return quantile, total
 
 
 def counted_quantile(counts: dict[float, int], p: float) -> float:

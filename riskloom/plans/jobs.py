@@ -424,6 +424,13 @@ def client_anomaly_drivers(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SE
     )
 
 
+def contamination_calibration(spark, data_dir, as_of=AS_OF, seed=settings.FOREST_SEED, rates=settings.CONTAMINATION_RATES):
+    """How many clients with rejected documents the anomaly model catches at each contamination rate, to choose one by measurement."""
+    run = RiskRun(spark, data_dir, as_of=as_of, seed=seed)
+    status = F.col("doc_verification_status")
+    return cal.caught_by_rate(run.client_scored, "raw_score", status == "Failed", status == "Verified", list(rates))
+
+
 def client_risk_trend(spark, data_dir, dates=settings.TREND_DATES, seed=settings.FOREST_SEED):
     """Each client's rule and model scores at successive dates, to see which clients are deteriorating.
 

@@ -22,6 +22,9 @@ FOREST_MAX_SAMPLES = 256
 CLIENT_CONTAMINATION = 0.2
 TX_CONTAMINATION = 0.3
 
+# Shares among which a measured one may be chosen.
+CONTAMINATION_RATES = tuple(percent / 100 for percent in range(1, 51))
+
 # Countries that the rule texts, transaction features and compliance vote treat as restricted.
 RESTRICTED_COUNTRIES = ("Nigeria", "Russia")
 

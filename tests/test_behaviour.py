@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import behaviour, drivers, iforest, review
+from riskloom.operators import behaviour, calibrate, drivers, iforest, review
 from riskloom.plans import jobs
 from riskloom.sources.tables import TableStore
 from tests.conftest import data_dir
@@ -96,3 +96,45 @@ def test_policy_backtest(spark):
             assert r.proposed_decision in ("REVIEW", "ESCALATE")
         else:
             assert r.proposed_decision == "APPROVE"
+
+
+def test_converging_payments_equal_brute_force(spark):
+    """Made-up transfers to a few accounts, with amounts on both sides of the limit and fields that are missing."""
+    rng = random.Random(4)
+    start = dt.date(2026, 12, 1)
+    rows = []
+    for number in range(500):
+        date = None if number % 50 == 0 else start + dt.timedelta(days=rng.randrange(25))
+        client = None if number % 60 == 0 else rng.randrange(12)
+        amount = rng.choice([0.1, 2500.0, 3333.33, 5000.0, 10000.0, 10000.01, -5.0, None])
+        rows.append((rng.randrange(6), client, date, amount, rng.choice(["Transfer", "Transfer", "Deposit"])))
+    schema = "account_id long, client_id long, transaction_date date, transaction_amount double, transaction_type string"
+    small = [r for r in rows if r[4] == "Transfer" and r[3] and 0 < r[3] <= 10000 and r[1] is not None and r[2]]
+    expected = set()
+    for account, day in {(r[0], r[2]) for r in small}:
+        paid = {}
+        for r in small:
+            if r[0] == account and 0 <= (day - r[2]).days <= 6:
+                paid.setdefault(r[1], []).append(Decimal(str(r[3])))
+        kept = [amounts for amounts in paid.values() if sum(amounts) <= 10000]
+        total = sum(map(sum, kept))
+        if total > 10000:
+            expected.add((account, day, len(kept), sum(map(len, kept)), float(total)))
+    found = behaviour.converging_payments(spark.createDataFrame(rows, schema)).collect()
+    assert expected and {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_rates_catch_what_their_quantiles_say(spark):
+    rng = random.Random(6)
+    rows = [(round(rng.gauss(0, 1), 1), rng.choice(["Failed", "Verified", "Pending", None])) for _ in range(400)]
+    df = spark.createDataFrame(rows, "score double, status string")
+    rates = [0.01, 0.2, 0.35, 0.5]
+    found = calibrate.caught_by_rate(df, "score", F.col("status") == "Failed", F.col("status") == "Verified", rates).collect()
+    all_bad = sum(status == "Failed" for _, status in rows)
+    for r, rate in zip(sorted(found), rates, strict=True):
+        flagged = [status for score, status in rows if score < np.quantile([score for score, _ in rows], rate)]
+        bad, good = flagged.count("Failed"), flagged.count("Verified")
+        precision = bad / (bad + good) if bad + good else None
+        assert tuple(r) == (rate, len(flagged), bad, good, precision, bad / all_bad)
+    none = calibrate.caught_by_rate(df.limit(0), "score", F.lit(True), F.lit(False), rates).collect()
+    assert {tuple(r) for r in none} == {(rate, 0, 0, 0, None, None) for rate in rates}
