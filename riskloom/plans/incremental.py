@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom import settings
+from riskloom.functions.joins import heavy_keys
 from riskloom.functions.numeric import exact_stddev, exact_sum, flag, round2
-from riskloom.operators import enrich
+from riskloom.operators import enrich, rules
 from riskloom.operators.dims import CountryLookup
 from riskloom.operators.typed import type_transactions
+from riskloom.plans.run import RiskRun
 from riskloom.sources.published import PublishedTables
 from riskloom.sources.tables import TableStore, read_raw
 from riskloom.streaming import feed
@@ -143,3 +145,79 @@ def incremental_client_aggregates(
         ledger.write_batches(ledger_entries(enrich.transaction_facts(typed, countries, as_of), "batch"))
         versions.write_batches(waiting)
     return PublishedTables(spark, base).write(enrich.client_aggregates(activity_of(ledger.all())), "client_aggregates")
+
+
+# The alert of a day's latest version of a transaction; without one, the rules are null.
+ALERTS = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("client_id", T.LongType()),
+        T.StructField("transaction_risk_score", T.DoubleType()),
+        T.StructField("triggered_rules", T.StringType()),
+    ]
+)
+ALERT_CHANGES = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("change", T.StringType()),
+        T.StructField("previous_rules", T.StringType()),
+        T.StructField("current_rules", T.StringType()),
+    ]
+)
+
+
+def alerts_of(run: RiskRun, versions: DataFrame) -> DataFrame:
+    """Alerts of transaction versions, which keep their ``batch``."""
+    facts = enrich.transaction_facts(
+        type_transactions(versions, run.countries, with_risk=True, keep=("batch",)), run.countries, run.as_of
+    )
+    hot = heavy_keys(versions.filter("client_id IS NOT NULL").groupBy("client_id").count(), "client_id", "count")
+    profile = enrich.client_profile(run.typed_clients, run.document_of_record)
+    enriched = enrich.enriched_transactions(facts, profile, hot, run.as_of, ["batch"])
+    scored = rules.score(enriched, run.tx_rules, "transaction_risk_score")
+    fires = F.col("transaction_risk_score") > 0
+    return scored.withColumn("triggered_rules", F.when(fires, F.col("triggered_rules"))).select(*ALERTS.fieldNames(), "batch")
+
+
+def alert_changes(waiting: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each waiting day opened, changed and closed, given the alerts ``stored`` by earlier days."""
+    again = stored.join(waiting.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    alerts = waiting.withColumn("waits", F.lit(True)).unionByName(again.withColumn("waits", F.lit(False)))
+    before = F.lag("triggered_rules").over(Window.partitionBy("transaction_id").orderBy("batch"))
+    compared = alerts.withColumn("previous_rules", before).withColumnRenamed("triggered_rules", "current_rules")
+    change = (
+        F.when(F.col("previous_rules").isNull(), "opened").when(F.col("current_rules").isNull(), "closed").otherwise("changed")
+    )
+    differs = ~F.col("previous_rules").eqNullSafe(F.col("current_rules"))
+    return compared.filter(F.col("waits") & differs).select("transaction_id", change.alias("change"), "previous_rules", "current_rules", "batch")
+
+
+def daily_alert_changes(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    as_of: dt.date = settings.AS_OF,
+    max_batches: int | None = None,
+) -> DataFrame:
+    """Publish the transaction alerts after the days that wait, and list what each day opened, changed and closed.
+
+    The alerts are the published table ``transaction_alerts`` in the state folder ``root``; the last complete one
+    stays readable until the next is. A day counts as done once its alerts are stored, which happens after its
+    changes; a day that was only half written is written again.
+    """
+    base = _store(spark, root, "alert-changes")
+    run = RiskRun(spark, data_dir, as_of=as_of, store=TableStore(spark, f"{base}/inputs"))
+    alerts = BatchDeltas(spark, f"{base}/alerts", ALERTS)
+    changes = BatchDeltas(spark, f"{base}/changes", ALERT_CHANGES)
+    days = _waiting_days(run.raw.account_txns, alerts, max_batches)
+    if days:
+        versions = feed.batch_versions(feed.arrival_rows(run.raw.account_txns, days), ("batch",))
+        waiting = run.store.write(alerts_of(run, versions), "waiting")
+        changes.write_batches(alert_changes(waiting, alerts.all()))
+        alerts.write_batches(waiting)
+    latest = alerts.all().groupBy("transaction_id").agg(F.max_by(F.struct(*ALERTS.fieldNames()[1:]), "batch").alias("alert"))
+    current = latest.select("transaction_id", "alert.*").filter("triggered_rules IS NOT NULL")
+    PublishedTables(spark, base).write(current, "transaction_alerts")
+    return changes.all().select(
+        "transaction_id", F.col("batch").cast("date").alias("arrival_date"), "change", "previous_rules", "current_rules"
+    )

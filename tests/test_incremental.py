@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans import incremental, jobs
+from riskloom.sources.published import PublishedTables
 from riskloom.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -174,3 +175,26 @@ def test_stream_totals_with_late_and_moved_versions(spark, tmp_path):
     got = streams.stream_client_activity(spark, str(tmp_path), root=state, files_per_batch=1).collect()
     expected = {7: (1, 900.5, 0, at[3]), 8: (2, 105.0, 0, at[5])}
     assert {r[0]: (*r[1:4], r[4].astimezone(dt.timezone.utc)) for r in got} == expected
+
+
+def test_alert_changes_add_up_to_the_alerts(spark, folders, tmp_path):
+    full, _ = folders
+    root = tmp_path / "alerts"
+    incremental.daily_alert_changes(spark, full, root=str(root), max_batches=2)
+    # As if the run had stopped between the changes of its last day and their alerts.
+    last = max((root / "alerts").glob("batch=*"))
+    shutil.move(last, tmp_path / last.name)
+    changes = incremental.daily_alert_changes(spark, full, root=str(root)).orderBy("arrival_date").collect()
+    again = incremental.daily_alert_changes(spark, full, root=str(root)).collect()
+    assert sorted(map(str, again)) == sorted(map(str, changes))
+    open_alerts = {}
+    for row in changes:
+        assert row.previous_rules == open_alerts.get(row.transaction_id) != row.current_rules
+        kind = "opened" if row.previous_rules is None else "closed" if row.current_rules is None else "changed"
+        assert row.change == kind
+        open_alerts[row.transaction_id] = row.current_rules
+    summary = jobs.tx_rule_summary(spark, full).filter("transaction_risk_score > 0").collect()
+    expected = {row.transaction_id: row.triggered_rules for row in summary}
+    assert {key: text for key, text in open_alerts.items() if text} == expected
+    published = PublishedTables(spark, str(root)).read("transaction_alerts").collect()
+    assert {row.transaction_id: row.triggered_rules for row in published} == expected
