@@ -4,7 +4,8 @@ Pages are laid out as WARC response records, one after the other in archive file
 digest. The digests of the records that begin within one range of ``RANGE_BYTES`` give, in order of offset,
 the digest of that range; up to ``FAN_OUT`` neighbouring ranges give the digest of the node above them, and so
 on up to one root for each file. Equal roots prove that two copies of a file agree. Where they differ, the
-audit goes down to the children that differ, and no others, until it reaches the damaged records.
+audit goes down to the children that differ, and no others. The records below them are matched by page and
+content, so records that only moved, because one before them was lost or grew, are not reported.
 
 A node covers at most ``FAN_OUT`` children, and all levels are plain aggregations, so nothing depends on how
 large one file is. Digests are computed once and written; the descent only joins nodes under suspicion.
@@ -45,6 +46,11 @@ def archive(pages: DataFrame, file_pages: int = FILE_PAGES) -> DataFrame:
         "page_id",
         F.concat(head, body, F.lit("\r\n\r\n")).alias("record"),
     )
+    return laid_out(records)
+
+
+def laid_out(records: DataFrame) -> DataFrame:
+    """Records (file, page_id, record) with the offsets they have when they lie end to end in their file."""
     before = Window.partitionBy("file").orderBy("page_id", "record").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0))
     return records.select("file", offset.alias("offset"), "page_id", "record")
@@ -75,6 +81,7 @@ def _differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Damaged records of ``replica``: file, offset, page_id and whether each is changed, missing or extra.
 
+    The offset is that in the original, for extra records that in the replica.
     Both sides are tables of records as :func:`archive` returns them.
     """
     store = TableStore.fresh(original.sparkSession, "fixity")
@@ -93,8 +100,25 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         suspects = _differing(*below, ["file", "node"]).select("file", F.col("node").alias("parent"))
     parent = F.floor(F.col("node") / RANGE_BYTES)
     below = [r.withColumn("parent", parent).join(suspects, ["file", "parent"], "left_semi").drop("parent") for r in records]
-    below[1] = below[1].withColumnRenamed("page_id", "copy_page_id")
-    damage = F.when(F.col("copy").isNull(), "missing").when(F.col("original").isNull(), "extra").otherwise("changed")
-    return _differing(*below, ["file", "node"]).select(
-        "file", F.col("node").alias("offset"), F.coalesce("page_id", "copy_page_id").alias("page_id"), damage.alias("damage")
+    return _unmatched(*below)
+
+
+def _unmatched(original: DataFrame, replica: DataFrame) -> DataFrame:
+    """Records without an equal one of the same page on the other side; those left of one page are paired in order."""
+    both = original.withColumn("copy", F.lit(False)).unionByName(replica.withColumn("copy", F.lit(True)))
+
+    def in_order(*keys: str):
+        return F.row_number().over(Window.partitionBy("copy", *keys).orderBy("node"))
+
+    page = ["file", "page_id"]
+    alone = (
+        both.withColumn("nth", in_order(*page, "digest"))
+        .groupBy(*page, "digest", "nth")
+        .agg(F.count("*").alias("sides"), F.first("copy").alias("copy"), F.first("node").alias("node"))
+        .filter("sides = 1")
+    )
+    pairs = alone.withColumn("nth", in_order(*page)).groupBy(*page, "nth").agg(
+        F.min(F.when(~F.col("copy"), F.col("node"))).alias("original"), F.min(F.when(F.col("copy"), F.col("node"))).alias("replica")
     )
+    damage = F.when(F.col("replica").isNull(), "missing").when(F.col("original").isNull(), "extra").otherwise("changed")
+    return pairs.select("file", F.coalesce("original", "replica").alias("offset"), "page_id", damage.alias("damage"))

@@ -19,6 +19,24 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     assert {r.damage for r in warc.audit(replica.filter("page_id != 42"), original).collect()} == {"extra"}
 
 
+def test_records_that_only_moved_are_not_damage(spark):
+    original = warc.archive(pages(spark, 400), file_pages=100)
+    longer = F.when(F.col("page_id") == 42, F.concat("record", F.lit("longer"))).otherwise(F.col("record"))
+    replica = warc.laid_out(original.filter("page_id is null or page_id not in (7, 300)").withColumn("record", longer))
+    found = warc.audit(original, replica).collect()
+    assert sorted((r.page_id, r.damage) for r in found) == [(7, "missing"), (42, "changed"), (300, "missing")]
+    places = {r.page_id: r.offset for r in original.collect()}
+    assert all(r.offset == places[r.page_id] for r in found)
+
+
+def test_one_lost_copy_of_a_repeated_page_is_missing_once(spark):
+    same = pages(spark, 30).unionByName(pages(spark, 30)).unionByName(pages(spark, 30))
+    original = warc.archive(same, file_pages=20)
+    lost = original.filter("page_id = 5").orderBy("offset").first().offset
+    replica = warc.laid_out(original.filter(f"page_id is null or page_id != 5 or offset != {lost}"))
+    assert [(r.page_id, r.damage) for r in warc.audit(original, replica).collect()] == [(5, "missing")]
+
+
 def test_records_lie_end_to_end(spark):
     rows = warc.archive(pages(spark, 50), file_pages=10).orderBy("file", "offset").collect()
     for before, after in zip(rows, rows[1:]):
