@@ -102,7 +102,8 @@ def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[floa
     fine = low <= ratio <= high
     chunk, low, high = next((band for band in CHUNK_BANDS if band[0] <= size), (size, low, high))
     # The last chunk ends with the text, and may overlap the one before.
-    chunks = [text[min(i, size - chunk) :][:chunk] for i in range(0, size, chunk)]
+    starts = (min(i, size - chunk) for i in range(0, size, chunk))
+    chunks = [text[start : start + chunk] for start in starts]
     outside = sum(not low <= len(compressor.compress(c)) / chunk <= high for c in chunks)
     return ratio, len(chunks), outside, fine and outside <= CHUNK_SHARE * len(chunks)
 

@@ -49,6 +49,20 @@ def test_base64_is_rejected_in_short_and_long_texts():
         assert quality_rules.compression(sentences[:size].decode(errors="ignore").encode(), compressor)[3]
 
 
+def test_work_grows_with_the_length_of_a_text():
+    class Counting(bytes):
+        copied = 0
+
+        def __getitem__(self, key):
+            part = super().__getitem__(key)
+            Counting.copied += len(part)
+            return part
+
+    text = Counting(prose(10, 2000).encode() * 20)
+    quality_rules.compression(text, zstandard.ZstdCompressor(level=quality_rules.LEVEL, write_content_size=False))
+    assert len(text) <= Counting.copied <= len(text) + 4096
+
+
 def test_odd_rows(spark):
     rows = quality_rules.judged(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD)
