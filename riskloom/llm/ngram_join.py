@@ -7,14 +7,15 @@ The steps are:
 2. Sets that agree on a pair of minimum hashes meet in a tile. There are ``BANDS`` such pairs. Two sets at
    the threshold miss all of them with a probability of 7e-8, and closer ones with less. Tiles are banded
    by set size, because sets whose sizes differ by more than a quarter cannot be linked, and a tile with
-   many sets is dealt out as a grid of smaller ones.
+   many sets is dealt out in parts.
 3. Within a tile, sets are compared by bitmaps of 512 bits, each the parity of the shingles that hash to it.
    Bits that differ bound the overlap from above, so most pairs end here.
 4. What remains is decided by intersecting the sorted shingle arrays, exactly.
 
 A group of thousands of near copies has millions of links, but few are needed to hold it together. So each
-set first proposes two partners only, the smallest and the nearest. Then all pairs that lie in different
-groups are checked as well; no link between two groups is left out.
+set first proposes two partners only, the smallest and the nearest in its part of a tile. Then all pairs that lie in
+different groups are checked as well; no link between two groups is left out. One end of such a link lies outside the
+largest group of the tile, so only sets outside it visit the other parts.
 
 Odd input: null and empty texts, and those without words, have an empty set and are linked with nothing. A
 text of fewer than five words has its whole word sequence as its only shingle. Rows with the same ``doc_id``
@@ -110,21 +111,20 @@ def _shingle_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
-    """One row for each tile that a set takes part in; tiles of a single set are left out."""
+    """One row for each tile that a set takes part in, with its part of the tile; tiles of a single set are left out."""
     keys = sets.select("set_key", F.explode("bands").alias("band_key"))
     shared = keys.groupBy("band_key").agg(F.count("*").alias("n_sets")).filter("n_sets > 1")
     size_band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(4 / 3)) + 1e-9)
     rows = keys.join(shared, "band_key").join(sets.select("set_key", "n_shingles", "bitmap"), "set_key")
     # A set also visits the next band, where it meets the larger sets it may be linked with.
-    rows = rows.withColumn("visits", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("size_band", size_band + F.col("visits"))
-    # Part p of a large tile meets part q in cell (min, max) of the grid.
-    parts = F.ceil(F.col("n_sets") / TILE_ROWS)
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("set_key"), parts)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    )
+    rows = rows.withColumn("visits", F.explode(F.array(F.lit(0), F.lit(1))))
+    parts = F.ceil(F.col("n_sets") / TILE_ROWS).cast("int")
     return rows.select(
-        F.xxhash64("band_key", "size_band", F.least("part", "other"), F.greatest("part", "other")).alias("tile"),
-        F.when(F.col("part") == F.col("other"), -1).otherwise(F.col("part")).cast("int").alias("part"),
+        F.xxhash64("band_key", size_band + F.col("visits")).alias("whole"),
+        parts.alias("parts"),
+        # Other bands deal the same sets out differently, which joins the groups of different parts.
+        F.pmod(F.xxhash64("set_key", "band_key"), parts).cast("int").alias("part"),
+        F.lit(False).alias("guest"),
         (F.col("visits") == 1).alias("visitor"),
         F.col("n_shingles").cast("int").alias("n"),
         "set_key",
@@ -132,6 +132,16 @@ def _tiles(sets: DataFrame) -> DataFrame:
     )
 
 
+def _with_guests(rows: DataFrame) -> DataFrame:
+    """Tile rows with their ``root``, and again in each other part of their tile if outside its largest group."""
+    sizes = rows.filter("parts > 1").groupBy("whole", "root").count()
+    largest = sizes.groupBy("whole").agg(F.max(F.struct("count", "root")).alias("largest"))
+    placed = rows.filter("parts > 1").join(largest, "whole").filter(F.col("root") != F.col("largest.root"))
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: part != F.col("part"))
+    guests = placed.withColumn("part", F.explode(others)).withColumn("guest", F.lit(True))
+    return rows.unionByName(guests.select(rows.columns))
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Sorted batches regrouped so that no tile is split."""
     held = None
@@ -154,7 +164,7 @@ def _close_pairs(table: pa.Table, group: np.ndarray | None = None) -> Iterator[t
 
     Rows are sorted by tile and size. Each step pairs every row with the one ``gap`` places further on.
     """
-    tile, part = table.column("tile").to_numpy(), table.column("part").to_numpy()
+    tile, guest = table.column("tile").to_numpy(), table.column("guest").to_numpy()
     size, visitor = table.column("n").to_numpy().astype(np.int64), table.column("visitor").to_numpy()
     bits = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(tile), -1)
     end = np.searchsorted(tile, tile, "right")
@@ -167,7 +177,7 @@ def _close_pairs(table: pa.Table, group: np.ndarray | None = None) -> Iterator[t
         if not len(left):
             return
         right = left + gap
-        fits = ~(visitor[left] & visitor[right]) & ((part[left] < 0) | (part[left] != part[right]))
+        fits = ~(visitor[left] & visitor[right]) & ~(guest[left] & guest[right])
         if group is not None:
             fits &= group[left] != group[right]
         a, b = left[fits], right[fits]
@@ -244,7 +254,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     tiles = store.write(_tiles(sets), "tiles")
 
     def by_tile(rows: DataFrame) -> DataFrame:
-        return rows.repartition("tile").sortWithinPartitions("tile", "n", "set_key")
+        return rows.withColumn("tile", F.xxhash64("whole", "part")).repartition("tile").sortWithinPartitions("tile", "n", "set_key")
 
     proposals = store.write(
         by_tile(tiles)
@@ -253,7 +263,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         .agg(F.min("smallest").alias("smallest"), F.min(F.struct("distance", "nearest")).alias("nearest")),
         "proposals",
     )
-    wanted = proposals.select(F.col("a").alias("set_key")).join(sets.select("set_key", "text_hash"), "set_key")
+    # Sets that may have a partner: in their own part, or in another one.
+    partnered = store.write(
+        proposals.select(F.col("a").alias("set_key")).unionByName(tiles.filter("parts > 1").select("set_key")).distinct(), "partnered"
+    )
+    wanted = partnered.join(sets.select("set_key", "text_hash"), "set_key")
     one_text = (
         texts.select("text_hash", "text")
         .join(wanted, "text_hash")
@@ -268,11 +282,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     groups = components(links, TableStore(spark, store.path("first-groups")))
 
     grouped = (
-        tiles.join(proposals.select(F.col("a").alias("set_key")), "set_key")
+        tiles.join(partnered, "set_key")
         .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
         .withColumn("root", F.coalesce("root", "set_key"))
     )
-    across = by_tile(grouped).mapInArrow(_across, "a long, b long").distinct()
+    across = by_tile(_with_guests(grouped)).mapInArrow(_across, "a long, b long").distinct()
     more = store.write(_linked(across, arrays), "more-links")
     if not more.isEmpty():
         groups = components(links.unionByName(more), TableStore(spark, store.path("groups")))

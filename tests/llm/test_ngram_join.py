@@ -60,6 +60,21 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in result} == {0}
 
 
+def test_links_between_the_parts_of_large_tiles(spark, monkeypatch):
+    """Versions of a few texts, with tiles so small that most partners lie in different parts."""
+    monkeypatch.setattr(ngram_join, "TILE_ROWS", 3)
+    rng, texts = random.Random(7), []
+    for family in range(4):
+        start = prose(family, 120).split()
+        for _ in range(30):
+            words = list(start)
+            for _ in range(rng.randint(0, 4)):
+                words[rng.randrange(len(words))] = f"edit{rng.random()}"
+            texts.append((rng.randrange(10**9), " ".join(words)))
+    result = ngram_join.similar_documents(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in result} == brute_force(texts)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 201)], "a long, b long")
     roots = components.components(edges, TableStore.fresh(spark, "test")).collect()
