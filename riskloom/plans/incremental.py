@@ -30,9 +30,9 @@ def _store(spark: SparkSession, root: str | None, label: str) -> str:
     return root or TableStore.fresh(spark, label).root
 
 
-def _waiting_days(raw: DataFrame, versions: BatchDeltas, max_batches: int | None) -> list[dt.date]:
+def _waiting_days(raw: DataFrame, versions: BatchDeltas, max_batches: int | None) -> dict[dt.date, int]:
     done = versions.applied()
-    return [day for day in feed.arrival_days(raw) if day.isoformat() not in done][:max_batches]
+    return dict([(day, n) for day, n in feed.arrival_days(raw).items() if day.isoformat() not in done][:max_batches])
 
 
 def current_versions(deltas: BatchDeltas) -> DataFrame:
@@ -53,7 +53,7 @@ def upsert_transaction_versions(
     versions = BatchDeltas(spark, f"{_store(spark, root, 'tx-versions')}/versions", feed.CURRENT_SCHEMA)
     days = _waiting_days(raw, versions, max_batches)
     if days:
-        versions.write_batches(feed.batch_versions(feed.arrival_rows(raw, days), ("batch",)))
+        versions.write_batches(feed.batch_versions(feed.arrival_rows(raw, days)), gathered=True)
     return current_versions(versions)
 
 
@@ -139,7 +139,7 @@ def incremental_client_aggregates(
     ledger = BatchDeltas(spark, f"{base}/ledger", LEDGER)
     days = _waiting_days(raw, versions, max_batches)
     if days:
-        waiting = feed.batch_versions(feed.arrival_rows(raw, days), ("batch",))
+        waiting = feed.batch_versions(feed.arrival_rows(raw, days))
         changes = signed_versions(waiting, versions.all())
         typed = type_transactions(changes, countries, with_risk=True, keep=("batch", "sign"))
         ledger.write_batches(ledger_entries(enrich.transaction_facts(typed, countries, as_of), "batch"))
@@ -211,7 +211,7 @@ def daily_alert_changes(
     changes = BatchDeltas(spark, f"{base}/changes", ALERT_CHANGES)
     days = _waiting_days(run.raw.account_txns, alerts, max_batches)
     if days:
-        versions = feed.batch_versions(feed.arrival_rows(run.raw.account_txns, days), ("batch",))
+        versions = feed.batch_versions(feed.arrival_rows(run.raw.account_txns, days))
         waiting = run.store.write(alerts_of(run, versions), "waiting")
         changes.write_batches(alert_changes(waiting, alerts.all()))
         alerts.write_batches(waiting)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.plans import incremental, jobs
 from riskloom.sources.published import PublishedTables
+from riskloom.streaming import feed
 from riskloom.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -198,3 +199,25 @@ def test_alert_changes_add_up_to_the_alerts(spark, folders, tmp_path):
     assert {key: text for key, text in open_alerts.items() if text} == expected
     published = PublishedTables(spark, str(root)).read("transaction_alerts").collect()
     assert {row.transaction_id: row.triggered_rules for row in published} == expected
+
+
+def test_versions_of_all_days_take_one_shuffle(spark, folders):
+    full, _ = folders
+    raw = spark.read.parquet(f"{full}/account_txns.parquet")
+    versions = feed.batch_versions(feed.arrival_rows(raw, feed.arrival_days(raw)))
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_large_day_is_dealt_over_several_shares(spark):
+    """Made-up feed: one day that counts as large, one that does not, and a version that comes twice."""
+    noon = dt.datetime(2027, 1, 10, 12, tzinfo=dt.timezone.utc)
+    rows = [(i, noon + dt.timedelta(seconds=n), "new" if n else "old") for i in range(50) for n in (0, 1, 1)]
+    rows.append((7, noon + dt.timedelta(days=1), "late"))
+    raw = spark.createDataFrame(rows, "transaction_id long, ingested_at timestamp, status string")
+    days = {noon.date(): 3 * feed.ROWS_PER_SHARE, noon.date() + dt.timedelta(days=1): 1}
+    arrived = feed.arrival_rows(raw, days)
+    assert {tuple(r) for r in arrived.select("batch", "share").distinct().collect()} == {
+        *[("2027-01-10", share) for share in range(4)], ("2027-01-11", 0)
+    }
+    found = feed.batch_versions(arrived).select("batch", "transaction_id", "status", "version_count").collect()
+    assert sorted(map(tuple, found)) == [*[("2027-01-10", i, "new", 2) for i in range(50)], ("2027-01-11", 7, "late", 1)]
