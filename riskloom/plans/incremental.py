@@ -18,7 +18,7 @@ from riskloom.functions.joins import heavy_keys
 from riskloom.functions.numeric import exact_stddev, exact_sum, flag, round2
 from riskloom.operators import enrich, rules
 from riskloom.operators.dims import CountryLookup
-from riskloom.operators.typed import type_transactions
+from riskloom.operators.typed import TYPED_TRANSACTION_COLUMNS, type_transactions
 from riskloom.plans.run import RiskRun
 from riskloom.sources.published import PublishedTables
 from riskloom.sources.tables import TableStore, read_raw
@@ -35,6 +35,10 @@ def _waiting_days(raw: DataFrame, versions: BatchDeltas, max_batches: int | None
     return dict([(day, n) for day, n in feed.arrival_days(raw).items() if day.isoformat() not in done][:max_batches])
 
 
+# Raw columns that typed transactions lack; only the stored versions keep them.
+UNTYPED = [name for name in feed.RAW_COLUMNS if name not in TYPED_TRANSACTION_COLUMNS]
+
+
 def current_versions(deltas: BatchDeltas) -> DataFrame:
     """The current-state table: all deltas merged (latest version, version count, first arrival)."""
     return feed.merge_versions(deltas.spark.createDataFrame([], feed.CURRENT_SCHEMA), deltas.all())
@@ -61,15 +65,19 @@ def signed_versions(waiting: DataFrame, stored: DataFrame) -> DataFrame:
     """What the versions of waiting days change: each is added (``sign`` 1), and the one it replaces taken back (-1).
 
     Both tables have one version per transaction and ``batch``. Of ``stored``, the versions of earlier days, only
-    those of transactions that arrive again leave the scan.
+    those of transactions that arrive again leave the scan, with the columns of ``waiting``.
     """
-    again = stored.join(waiting.select("transaction_id").distinct(), "transaction_id", "left_semi")
-    versions = waiting.withColumn("waits", F.lit(True)).unionByName(again.withColumn("waits", F.lit(False)))
-    version = F.struct(*[c for c in waiting.columns if c != "batch"])
-    before = F.lag(version).over(Window.partitionBy("transaction_id").orderBy("batch"))
-    changes = F.array(F.struct(F.lit(1).alias("sign"), version.alias("row")), F.struct(F.lit(-1).alias("sign"), before.alias("row")))
-    changed = versions.select("batch", "waits", changes.alias("changes")).filter("waits").select("batch", F.explode("changes").alias("change"))
-    return changed.filter("change.row IS NOT NULL").select("batch", "change.sign", "change.row.*")
+    again = stored.select(waiting.columns).join(waiting.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    both = waiting.withColumn("waits", F.lit(True)).unionByName(again.withColumn("waits", F.lit(False)))
+    version = F.struct(*[c for c in waiting.columns if c not in ("batch", "transaction_id")])
+    versions = both.select("transaction_id", "batch", "waits", version.alias("version"))
+    before = F.lag("version").over(Window.partitionBy("transaction_id").orderBy("batch"))
+    changes = F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("version").alias("row")), F.struct(F.lit(-1).alias("sign"), before.alias("row"))
+    )
+    changed = versions.select("transaction_id", "batch", "waits", changes.alias("changes")).filter("waits")
+    signed = changed.select("transaction_id", "batch", F.explode("changes").alias("change"))
+    return signed.filter("change.row IS NOT NULL").select("transaction_id", "batch", "change.sign", "change.row.*")
 
 
 # What each arrival day changed: for a client and an amount, what was added less what was taken back.
@@ -139,11 +147,12 @@ def incremental_client_aggregates(
     ledger = BatchDeltas(spark, f"{base}/ledger", LEDGER)
     days = _waiting_days(raw, versions, max_batches)
     if days:
-        waiting = feed.batch_versions(feed.arrival_rows(raw, days))
+        rows = feed.arrival_rows(raw, days)
+        waiting = feed.batch_versions(rows.drop(*UNTYPED)).drop("version_count", "first_ingested_at")
         changes = signed_versions(waiting, versions.all())
         typed = type_transactions(changes, countries, with_risk=True, keep=("batch", "sign"))
         ledger.write_batches(ledger_entries(enrich.transaction_facts(typed, countries, as_of), "batch"))
-        versions.write_batches(waiting)
+        versions.write_batches(feed.batch_versions(rows), gathered=True)
     return PublishedTables(spark, base).write(enrich.client_aggregates(activity_of(ledger.all())), "client_aggregates")
 
 

@@ -221,3 +221,14 @@ def test_large_day_is_dealt_over_several_shares(spark):
     }
     found = feed.batch_versions(arrived).select("batch", "transaction_id", "status", "version_count").collect()
     assert sorted(map(tuple, found)) == [*[("2027-01-10", i, "new", 2) for i in range(50)], ("2027-01-11", 7, "late", 1)]
+
+
+def test_only_typed_columns_are_shuffled_for_changes(spark):
+    """Made-up versions; the one replaced goes through the shuffle once, not beside its own columns."""
+    schema = "batch string, transaction_id long, client_id long, transaction_amount string"
+    waiting = spark.createDataFrame([("d1", 1, 7, "900"), ("d2", 1, 7, "90")], schema)
+    stored = spark.createDataFrame([("d0", 1, 7, "9", "a memo")], f"{schema}, memo string")
+    signed = incremental.signed_versions(waiting, stored)
+    assert "memo" not in signed.columns
+    found = signed.select("batch", "sign", "transaction_amount").collect()
+    assert sorted(map(tuple, found)) == [("d1", -1, "9"), ("d1", 1, "900"), ("d2", -1, "900"), ("d2", 1, "90")]
