@@ -175,12 +175,13 @@ ALERT_CHANGES = T.StructType(
 )
 
 
-def alerts_of(run: RiskRun, versions: DataFrame) -> DataFrame:
-    """Alerts of transaction versions, which keep their ``batch``."""
+def alerts_of(run: RiskRun, rows: DataFrame) -> DataFrame:
+    """Alerts of the latest version of each transaction and ``batch`` among feed rows."""
+    versions = feed.batch_versions(rows.drop(*UNTYPED))
     facts = enrich.transaction_facts(
         type_transactions(versions, run.countries, with_risk=True, keep=("batch",)), run.countries, run.as_of
     )
-    hot = heavy_keys(versions.filter("client_id IS NOT NULL").groupBy("client_id").count(), "client_id", "count")
+    hot = heavy_keys(rows.filter("client_id IS NOT NULL").groupBy("client_id").count(), "client_id", "count")
     profile = enrich.client_profile(run.typed_clients, run.document_of_record)
     enriched = enrich.enriched_transactions(facts, profile, hot, run.as_of, ["batch"])
     scored = rules.score(enriched, run.tx_rules, "transaction_risk_score")
@@ -220,8 +221,7 @@ def daily_alert_changes(
     changes = BatchDeltas(spark, f"{base}/changes", ALERT_CHANGES)
     days = _waiting_days(run.raw.account_txns, alerts, max_batches)
     if days:
-        versions = feed.batch_versions(feed.arrival_rows(run.raw.account_txns, days))
-        waiting = run.store.write(alerts_of(run, versions), "waiting")
+        waiting = run.store.write(alerts_of(run, feed.arrival_rows(run.raw.account_txns, days)), "waiting")
         changes.write_batches(alert_changes(waiting, alerts.all()))
         alerts.write_batches(waiting)
     latest = alerts.all().groupBy("transaction_id").agg(F.max_by(F.struct(*ALERTS.fieldNames()[1:]), "batch").alias("alert"))

@@ -232,3 +232,11 @@ def test_only_typed_columns_are_shuffled_for_changes(spark):
     assert "memo" not in signed.columns
     found = signed.select("batch", "sign", "transaction_amount").collect()
     assert sorted(map(tuple, found)) == [("d1", -1, "9"), ("d1", 1, "900"), ("d2", -1, "900"), ("d2", 1, "90")]
+
+
+def test_texts_that_alerts_do_not_use_are_left_out(spark, folders):
+    full, _ = folders
+    raw = spark.read.parquet(f"{full}/account_txns.parquet")
+    rows = feed.arrival_rows(raw, feed.arrival_days(raw)).drop(*incremental.UNTYPED)
+    plan = feed.batch_versions(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "client_id" in plan and "memo" not in plan and "counterparty_ref" not in plan
