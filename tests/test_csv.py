@@ -31,6 +31,15 @@ def test_columns_are_found_by_name(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "out"), df.select("id", "text").schema).collect() == [(1, "a")]
 
 
+def test_files_are_bounded(spark, tmp_path):
+    """A single partition still becomes files that several tasks can read."""
+    df = spark.range(10).coalesce(1)
+    write_csv(df, str(tmp_path / "out"), rows_per_file=3)
+    lines = [len(path.read_text().splitlines()) - 1 for path in (tmp_path / "out").glob("*.csv")]
+    assert sorted(lines) == [1, 3, 3, 3]
+    assert sorted(read_csv(spark, str(tmp_path / "out"), df.schema).collect()) == df.collect()
+
+
 @pytest.fixture
 def extracts(spark, tmp_path):
     for name in ("kyc_clients", "kyc_documents", "account_txns", "country_risk"):
